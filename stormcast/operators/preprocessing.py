@@ -56,7 +56,8 @@ class SeasonalScaler:
             sd = F.stddev_samp(F.col(c))
             aggs += [F.avg(F.col(c)).alias(f"_mean_{c}"),
                      F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd).alias(f"_std_{c}")]
-        return SeasonalScalerModel(pooled.groupBy("station_id", "month", "day").agg(*aggs), self.columns)
+        stats = pooled.groupBy("station_id", "month", "day").agg(*aggs).persist()
+        return SeasonalScalerModel(stats, self.columns)
 
 
 class MinMaxModel:

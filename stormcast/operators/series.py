@@ -106,7 +106,7 @@ def rolling_columns(columns=ROLL_COLUMNS, windows=ROLL_WINDOWS) -> dict[str, Col
             full = F.count(F.col(c)).over(frame) == n
             out[f"{c}_roll_{n}_mean"] = F.when(full, F.avg(F.col(c)).over(frame))
             out[f"{c}_roll_{n}_max"] = F.when(full, F.max(F.col(c)).over(frame))
-    for n in windows:
+    for n in windows if "precip" in columns else []:
         frame = by_station().rowsBetween(1 - n, 0)
         out[f"precip_roll_{n}_sum"] = F.when(F.count(F.col("precip")).over(frame) == n, F.sum(F.col("precip")).over(frame))
     return out
@@ -198,7 +198,7 @@ def cyclical_columns(period: float = 365.25) -> dict[str, Column]:
 def purge_split_edges(df: DataFrame, horizon: int) -> DataFrame:
     """Rows whose ``horizon``-th later row exists and lies in the same split."""
     ahead = F.lead(F.col("split"), horizon).over(by_station())
-    return df.filter(ahead == F.col("split"))
+    return df.withColumn("_ahead", ahead).filter(F.col("_ahead") == F.col("split")).drop("_ahead")
 
 
 def extreme_episodes(labelled: DataFrame, variables=EPISODE_VARIABLES) -> DataFrame:

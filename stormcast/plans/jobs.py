@@ -609,12 +609,12 @@ def run_experiment(spark, data_dir):
 
 
 def experiment_grid(spark, data_dir):
-    return RP.quick_grid(Pipeline(spark, data_dir).features, "minimal")[0]
+    return RP.quick_grid(Pipeline(spark, data_dir).features, "minimal", data_dir)[0]
 
 
 def experiment_store(spark, data_dir):
     p = Pipeline(spark, data_dir)
-    results, preds = RP.quick_grid(p.features, "minimal")
+    results, preds = RP.quick_grid(p.features, "minimal", data_dir)
     return FS.experiment_store(results, preds, output_dir(spark, "experiments"))
 
 
@@ -623,18 +623,18 @@ def model_store(spark, data_dir):
 
 
 def model_leaderboard(spark, data_dir):
-    results, _ = RP.quick_grid(Pipeline(spark, data_dir).features, "minimal")
+    results, _ = RP.quick_grid(Pipeline(spark, data_dir).features, "minimal", data_dir)
     return RP.model_leaderboard(results)
 
 
 def view_delta(spark, data_dir):
     f = Pipeline(spark, data_dir).features
-    return RP.view_delta(RP.quick_grid(f, "curated")[0], RP.quick_grid(f, "minimal")[0])
+    return RP.view_delta(RP.quick_grid(f, "curated", data_dir)[0], RP.quick_grid(f, "minimal", data_dir)[0])
 
 
 def model_score_range(spark, data_dir):
     f = Pipeline(spark, data_dir).features
-    return RP.model_score_range([RP.quick_grid(f, "curated")[0], RP.quick_grid(f, "minimal")[0]])
+    return RP.model_score_range([RP.quick_grid(f, "curated", data_dir)[0], RP.quick_grid(f, "minimal", data_dir)[0]])
 
 
 def top_coefficients(spark, data_dir):

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 
+from pyspark.errors import AnalysisException
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,12 +17,14 @@ from stormcast.operators import series as S
 from stormcast.operators.models import MODEL_ORDER, build_model
 from stormcast.operators.preprocessing import (CATEGORY_COLUMNS, SEASONAL_MEASURES, STATIC_COLUMNS, MedianImputer,
                                                MinMaxScaler, OneHotEncoder, SeasonalScaler)
-from stormcast.plans.experiments import Preprocessor, experiment_grid, run_experiment
+from stormcast.plans.experiments import Prepared, Preprocessor, experiment_grid, run_experiment
 from stormcast.plans.features import CURATED, KEYS, experiment_frame
+from stormcast.session import checkpoint_root
 
-# Settings for experiments run as quick reports: one parameter draw and a short
-# boosting run, since a full search fits every model dozens of times.
-QUICK_DRAWS = 1
+# Settings for experiments run as quick reports: no search (each family's first
+# grid point), short boosting and solver runs, since the full search fits every
+# model a dozen times per experiment.
+QUICK_DRAWS = 0
 QUICK_BOOSTING = {"n_estimators": 20, "learning_rate": 0.1, "max_depth": 5, "subsample": 1.0, "colsample": "all"}
 QUICK_OVERRIDES = {"LGBM": {"n_estimators": 20}, "LogReg": {"max_iter": 200}}
 REPORT_EXPERIMENT = ("tmax", 3)
@@ -142,11 +147,10 @@ def model_scores(features: DataFrame, model_name: str, params: dict,
                  variable: str = REPORT_EXPERIMENT[0], horizon: int = REPORT_EXPERIMENT[1],
                  view: str = "curated") -> DataFrame:
     """Scores of one model family with given parameters on every split of one experiment."""
-    frame = experiment_frame(features, variable, horizon, view).withColumn("label", F.col("label").cast("int"))
-    train = frame.filter(F.col("split") == "train")
-    prep = Preprocessor(model_name, CURATED if view == "curated" else list(frame.columns)).fit(train)
-    model = build_model(model_name, prep.features, params, f"{variable}_ex_today").fit(prep.transform(train))
-    return model.score(prep.transform(frame)).select("station_id", "date", "split", "score")
+    prepared = Prepared(features, view, horizon, model_name)
+    train = prepared.split(variable, "train")
+    model = build_model(model_name, prepared.prep.features, params, f"{variable}_ex_today").fit(train)
+    return model.score(prepared.split(variable, "train", "val", "test")).select("station_id", "date", "split", "score")
 
 
 def random_search(features: DataFrame, draws: int = 10) -> DataFrame:
@@ -155,10 +159,9 @@ def random_search(features: DataFrame, draws: int = 10) -> DataFrame:
     from stormcast.operators import metrics as M
     from stormcast.plans.experiments import search_space
     v, n = REPORT_EXPERIMENT
-    frame = experiment_frame(features, v, n, "curated").withColumn("label", F.col("label").cast("int")).persist()
-    train, val = frame.filter(F.col("split") == "train"), frame.filter(F.col("split") == "val")
-    prep = Preprocessor("NaiveBayes", CURATED).fit(train)
-    tr, va = prep.transform(train), prep.transform(val)
+    prepared = Prepared(features, "curated", n, "NaiveBayes")
+    prep = prepared.prep
+    tr, va = prepared.split(v, "train"), prepared.split(v, "val")
     rng = np.random.RandomState(42)
     rows = []
     for i in range(draws):
@@ -177,8 +180,28 @@ def single_experiment(features: DataFrame) -> DataFrame:
     return features.sparkSession.createDataFrame([row])
 
 
-def quick_grid(features: DataFrame, view: str):
-    return experiment_grid(features, view, draws=QUICK_DRAWS, overrides=QUICK_OVERRIDES)
+def quick_grid(features: DataFrame, view: str, store_key: str | None = None):
+    """The experiment grid of a view with quick settings, kept in the experiment store.
+
+    With ``store_key`` (for example the input folder), results and test
+    predictions are written once under the checkpoint folder and later reports
+    on the same input read them back instead of refitting every model.
+    """
+    spark = features.sparkSession
+    path = None
+    if store_key is not None:
+        digest = hashlib.sha1(store_key.encode()).hexdigest()[:16]
+        path = f"{checkpoint_root(spark).rstrip('/')}/stormcast/experiment_store/{digest}/{view}"
+        try:
+            return spark.read.parquet(f"{path}/results"), spark.read.parquet(f"{path}/predictions")
+        except AnalysisException:
+            pass
+    results, preds = experiment_grid(features, view, draws=QUICK_DRAWS, overrides=QUICK_OVERRIDES)
+    if path is None:
+        return results, preds
+    preds.write.mode("overwrite").parquet(f"{path}/predictions")
+    results.write.mode("overwrite").parquet(f"{path}/results")
+    return spark.read.parquet(f"{path}/results"), spark.read.parquet(f"{path}/predictions")
 
 
 def model_leaderboard(results: DataFrame, metric: str = "test_average_precision") -> DataFrame:
