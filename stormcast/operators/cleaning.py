@@ -59,16 +59,17 @@ CURATION_DROPPED = [
 def latest_deliveries(raw: DataFrame) -> DataFrame:
     """One raw record per (station, day): the delivery with the latest ``landed_at``.
 
-    Deliveries tied on ``landed_at`` are identical, so any of them may win. This is
-    a hash-partitioned group-by on the record key; a key holds a handful of rows
-    at most, so no group can grow with the data.
+    Deliveries tied on ``landed_at`` are broken deterministically by the greatest
+    tuple of the remaining fields in delivery order, so a value beats a missing
+    one. This is a hash-partitioned group-by on the record key; a key holds a
+    handful of deliveries, so no group can grow with the data.
     """
     others = [c for c in raw.columns if c not in ("indicativo", "fecha", "landed_at")]
-    latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col("landed_at"))
+    latest = F.max(F.struct(F.col("landed_at"), *[F.col(c) for c in others]))
     return (
         raw.groupBy("indicativo", "fecha")
-        .agg(latest.alias("r"), F.max("landed_at").alias("landed_at"))
-        .select("indicativo", "fecha", "landed_at", *[F.col(f"r.{c}").alias(c) for c in others])
+        .agg(latest.alias("r"))
+        .select("indicativo", "fecha", *[F.col(f"r.{c}").alias(c) for c in ["landed_at"] + others])
     )
 
 

@@ -33,5 +33,4 @@ def tiny_dir(data_root):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
-    odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
-    return odd if os.path.isdir(odd) else os.path.join(data_root, "sf0.001")
+    return os.path.join(data_root, "odd")
