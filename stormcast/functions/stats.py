@@ -15,23 +15,52 @@ from pyspark.sql import functions as F
 from stormcast.session import checkpoint_root
 
 
+def running_sums(df: DataFrame, keys: list[str], order_col: str, values: list[str],
+                 descending: bool = False) -> DataFrame:
+    """Running totals ``cum_<v>`` in ``order_col`` order within each ``keys`` group, and ``total_<v>``.
+
+    ``order_col`` must be unique within a group (a table of counts per distinct
+    value). Rows are range-partitioned on (keys, order_col) and checkpointed so
+    partition numbers stay fixed; each partition sums its own slice, and the
+    offset of a slice is the total of the earlier slices of the same group,
+    read from a table with one row per (partition, group). No window spans a
+    whole group, so one group may hold any share of the rows.
+    """
+    if not keys:
+        whole = running_sums(df.withColumn("_all", F.lit(0)), ["_all"], order_col, values, descending)
+        return whole.drop("_all")
+    checkpoint_root(df.sparkSession)
+    o = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    ordered = (df.repartitionByRange(*[F.col(k).asc() for k in keys], o)
+               .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    slices = ordered.groupBy("_pid", *keys).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("_pid", *keys, *[F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}")
+                                             for v in values])
+    totals = slices.groupBy(*keys).agg(*[F.sum(f"_t_{v}").alias(f"total_{v}") for v in values])
+    local = Window.partitionBy("_pid", *keys).orderBy(o).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ordered.join(offsets, ["_pid", *keys]).select(
+        *[c for c in df.columns],
+        *[(F.col(f"_o_{v}") + F.sum(v).over(local)).alias(f"cum_{v}") for v in values],
+    )
+    return out.join(totals, keys)
+
+
 def grouped_quantiles(df: DataFrame, keys: list[str], value: str, levels: dict[str, float]) -> DataFrame:
     """Exact linear-interpolation quantiles (position q·(n−1)) of ``value`` per ``keys``.
 
     Nulls are skipped. Returns ``keys`` plus one column per entry of ``levels``
-    and ``n`` (the non-null count). Groups with no values do not appear.
+    and ``n`` (the non-null count). Groups with no values do not appear. Values
+    are counted per distinct value map-side first; the running count is the
+    range-partitioned ``running_sums``.
     """
     counts = (
         df.select(*keys, F.col(value).alias("_v"))
         .filter(F.col("_v").isNotNull())
         .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     )
-    run = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    blocks = counts.select(
-        *keys, "_v", "_c",
-        F.sum("_c").over(run).alias("_hi"),
-        F.sum("_c").over(whole).alias("_n"),
+    blocks = running_sums(counts, keys, "_v", ["_c"]).select(
+        *keys, "_v", "_c", F.col("cum__c").alias("_hi"), F.col("total__c").alias("_n"),
     ).withColumn("_lo", F.col("_hi") - F.col("_c"))
     aggs = [F.max("_n").alias("n")]
     for name, q in levels.items():

@@ -10,10 +10,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormcast.functions.stats import grouped_quantiles, long_values
+from stormcast.functions.stats import grouped_quantiles, long_values, running_sums
 
 DEFAULT_COLUMNS = ["tmax", "tmin", "precip", "wind", "gust"]
 
@@ -188,9 +188,8 @@ def ecdf(pairs: DataFrame, measure: str = "precip") -> DataFrame:
     long = rows.select(F.col(f"station_{measure}").alias("station"), F.col(f"grid_{measure}").alias("grid")).unpivot(
         [], ["station", "grid"], "source", "value").filter(F.col("value").isNotNull())
     counts = long.groupBy("source", "value").agg(F.count(F.lit(1)).alias("c"))
-    run = Window.partitionBy("source").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("source")
-    return counts.select("source", "value", (F.sum("c").over(run) / F.sum("c").over(whole)).alias("cdf"))
+    run = running_sums(counts, ["source"], "value", ["c"])
+    return run.select("source", "value", (F.col("cum_c") / F.col("total_c")).alias("cdf"))
 
 
 def threshold_band(thresholds: DataFrame, variable: str = "tmax") -> DataFrame:

@@ -146,8 +146,13 @@ def nearest_grid_lookup(spine: DataFrame, coords: DataFrame, grid: DataFrame,
         .select("variable", "station_id", "date", "grid_lat", "grid_lon",
                 F.date_from_unix_date(F.col("grid_day_no").cast("int")).alias("grid_date"))
     )
+    # Cut the grid down to the points some station snaps to before the wide join.
+    # The point list has at most (stations x variables) rows; AQE broadcasts it
+    # when its measured size is small and shuffles it otherwise.
+    needed = station_cells.select("variable", "grid_lat", "grid_lon").distinct()
     cells = g.select("variable", F.col("date").alias("grid_date"), F.col("lat").alias("grid_lat"),
-                     F.col("lon").alias("grid_lon"), "value")
+                     F.col("lon").alias("grid_lon"), "value").join(needed, ["variable", "grid_lat", "grid_lon"],
+                                                                   "left_semi")
     return rows.join(cells, ["variable", "grid_date", "grid_lat", "grid_lon"], "left").select(
         "variable", "station_id", "date", "grid_lat", "grid_lon", "grid_date", "value"
     )

@@ -26,6 +26,17 @@ class Inputs:
             self._cache[name] = build()
         return self._cache[name]
 
+    def pin(self, name: str, path: str) -> DataFrame:
+        """Write the derived frame ``name`` to ``path`` and serve later uses from the written copy.
+
+        Jobs that must persist a stage table call this before building anything
+        on top of it, so the stage is computed once and its lineage is cut.
+        """
+        df = getattr(self, name)
+        df.write.parquet(path)
+        self._cache[name] = self.spark.read.parquet(path)
+        return self._cache[name]
+
     def table(self, name: str) -> DataFrame:
         return self._memo(f"table:{name}", lambda: read_table(self.spark, self.data_dir, name))
 

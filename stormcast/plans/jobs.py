@@ -133,7 +133,7 @@ def global_thresholds(spark, data_dir):
 def label_extremes(spark, data_dir):
     """The labelled panel; the threshold table and the labelled panel are written first."""
     p = Pipeline(spark, data_dir)
-    p.thresholds.write.parquet(output_dir(spark, "thresholds"))
+    p.pin("thresholds", output_dir(spark, "thresholds"))
     return FS.write_partitioned(p.labelled, output_dir(spark, "labelled"), "year")
 
 
@@ -285,7 +285,7 @@ def fill_missing_days(spark, data_dir):
 def build_regional_panel(spark, data_dir):
     """Fused regional panel; the grid-only series and the missing-day list are written beside it."""
     p = Pipeline(spark, data_dir)
-    p.region_grid.write.parquet(output_dir(spark, "region_grid_series"))
+    p.pin("region_grid", output_dir(spark, "region_grid_series"))
     p.region_missing.join(p.region_attrs, "station_id", "left").write.parquet(output_dir(spark, "region_missing_days"))
     return FS.write_partitioned(p.regional, output_dir(spark, "regional_panel"), "year")
 

@@ -1,5 +1,8 @@
 """Whole-table properties of the jobs on the small landed tables."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from stormcast.operators import grid as G
@@ -21,8 +24,8 @@ def test_labelled_rows_equal_panel_rows(spark, tiny_dir):
     assert p.labelled.count() == p.panel.count()
 
 
-def test_regional_panel_is_gapless_and_keeps_observations(spark, odd_dir):
-    p = Pipeline(spark, odd_dir)
+def test_regional_panel_is_gapless_and_keeps_observations(spark, data_root):
+    p = Pipeline(spark, os.path.join(data_root, "sf0.01"))
     reg = p.regional
     spine = p.region_spine
     assert reg.count() == spine.count() == reg.select("station_id", "date").distinct().count()
@@ -31,6 +34,12 @@ def test_regional_panel_is_gapless_and_keeps_observations(spark, odd_dir):
     assert joined.filter(F.col("o").isNotNull() & (F.col("o") != F.col("tmax"))).count() == 0
 
 
+def test_disagreeing_grid_copies_stop_the_job(spark, odd_dir):
+    # The odd tables repeat some grid keys with different values.
+    with pytest.raises(Exception, match="grid copies disagree"):
+        jobs.combine_grid_shards(spark, odd_dir).count()
+
+
 def test_fill_never_changes_observed_values(spark, tiny_dir):
     p = Pipeline(spark, tiny_dir)
     filled = G.fill_missing_values(p.region_observed, p.region_grid)

@@ -82,3 +82,34 @@ def test_nearest_valid_cell_matches_brute_force(spark):
             best = min(valid, key=lambda rc: ((rc[0] - r0) ** 2 + (rc[1] - c0) ** 2, rc[0], rc[1]))
             want = codes[best]
         assert got[sid] == want, sid
+
+
+def test_running_sums_match_brute_force_on_a_hot_group(spark):
+    from stormcast.functions.stats import running_sums
+    rng = np.random.default_rng(7)
+    # Group "hot" holds most rows, so its slices span several range partitions.
+    rows = [("hot", float(v), int(c)) for v, c in zip(range(400), rng.integers(1, 5, 400))]
+    rows += [("cold", float(v), 1) for v in range(3)] + [("one", 5.0, 2)]
+    df = spark.createDataFrame(rows, "g string, x double, c long").repartition(6)
+    got = {(r["g"], r["x"]): (r["cum_c"], r["total_c"]) for r in running_sums(df, ["g"], "x", ["c"]).collect()}
+    for g in ("hot", "cold", "one"):
+        part = sorted((x, c) for k, x, c in rows if k == g)
+        total, run = sum(c for _, c in part), 0
+        for x, c in part:
+            run += c
+            assert got[(g, x)] == (run, total)
+    down = {r["x"]: r["cum_c"] for r in running_sums(df.filter("g = 'cold'"), [], "x", ["c"], descending=True).collect()}
+    assert down == {2.0: 1, 1.0: 2, 0.0: 3}
+
+
+def test_ecdf_matches_brute_force(spark):
+    from stormcast.operators.distributions import ecdf
+    rows = [(1.0, 1.5), (0.0, None), (1.0, 0.2), (None, 3.0), (2.5, 0.2), (0.0, 0.0)]
+    pairs = spark.createDataFrame(rows, "station_precip double, grid_precip double")
+    got = {(r["source"], r["value"]): r["cdf"] for r in ecdf(pairs).collect()}
+    kept = [r for r in rows if r[0] is not None]
+    for i, source in enumerate(("station", "grid")):
+        vals = [r[i] for r in kept if r[i] is not None]
+        for v in set(vals):
+            assert got[(source, v)] == pytest.approx(sum(x <= v for x in vals) / len(vals))
+    assert len(got) == len(set(r[0] for r in kept)) + len(set(r[1] for r in kept if r[1] is not None))
