@@ -37,9 +37,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around text fields: blank, tab, line feed, vertical tab,
+# form feed and carriage return (the characters of the regular-expression class \s).
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_space(c) -> Column:
-    """Remove surrounding white space (not only blanks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove surrounding white space (not only blanks), without a regular expression."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def decimal_comma(c) -> Column:
@@ -69,10 +74,10 @@ def several_times(c) -> Column:
 def clock_minutes(c) -> Column:
     """'HH:MM' from 00:00 to 23:59 to minutes after midnight; anything else null."""
     t = strip_space(c)
+    # regexp_extract gives '' when the text does not match, and '' casts to null.
     hh = F.regexp_extract(t, CLOCK_PATTERN, 1).try_cast("int")
     mm = F.regexp_extract(t, CLOCK_PATTERN, 2).try_cast("int")
-    ok = t.rlike(CLOCK_PATTERN) & (hh <= 23) & (mm <= 59)
-    return F.when(ok, hh * 60 + mm)
+    return F.when((hh <= 23) & (mm <= 59), hh * 60 + mm)
 
 
 def hour_minutes(c) -> Column:

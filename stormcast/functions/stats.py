@@ -46,20 +46,41 @@ def running_sums(df: DataFrame, keys: list[str], order_col: str, values: list[st
     return out.join(totals, keys)
 
 
-def grouped_quantiles(df: DataFrame, keys: list[str], value: str, levels: dict[str, float]) -> DataFrame:
-    """Exact linear-interpolation quantiles (position q·(n−1)) of ``value`` per ``keys``.
+def value_counts(df: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:
+    """(keys..., column, value, c): how often each non-null value of each column occurs.
 
-    Nulls are skipped. Returns ``keys`` plus one column per entry of ``levels``
-    and ``n`` (the non-null count). Groups with no values do not appear. Values
-    are counted per distinct value map-side first; the running count is the
-    range-partitioned ``running_sums``.
+    The counts combine map-side, so the result has one row per distinct value
+    however many rows share it; whole-table statistics are then read from it.
     """
-    counts = (
-        df.select(*keys, F.col(value).alias("_v"))
-        .filter(F.col("_v").isNotNull())
-        .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    )
-    blocks = running_sums(counts, keys, "_v", ["_c"]).select(
+    keys = keys or []
+    long = long_values(df, columns, keys).filter(F.col("value").isNotNull())
+    return long.groupBy(*keys, "column", "value").agg(F.count(F.lit(1)).alias("c"))
+
+
+def moments_from_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, count, mean, std, min, max) per group of a value-count table; std is the sample std.
+
+    The squared deviations are summed about the group mean in a second pass over
+    the counts, which keeps the result as accurate as a streaming variance.
+    """
+    first = counts.groupBy(*keys).agg(
+        F.sum("c").alias("count"), (F.sum(F.col("c") * F.col("value")) / F.sum("c")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    dev = counts.join(first.select(*keys, "mean", "count"), keys).groupBy(*keys).agg(
+        F.sum(F.col("c") * (F.col("value") - F.col("mean")) ** 2).alias("_ss"), F.first("count").alias("_n"))
+    std = F.when(F.col("_n") > 1, F.sqrt(F.col("_ss") / (F.col("_n") - 1)))
+    return first.join(dev.select(*keys, std.alias("std")), keys).select(*keys, "count", "mean", "std", "min", "max")
+
+
+def quantiles_from_counts(counts: DataFrame, keys: list[str], levels: dict[str, float],
+                          value: str = "value", count: str = "c") -> DataFrame:
+    """Exact linear-interpolation quantiles (position q·(n−1)) from a value-count table.
+
+    Returns ``keys`` plus one column per entry of ``levels`` and ``n``. The
+    running count is the range-partitioned ``running_sums``.
+    """
+    blocks = running_sums(counts.select(*keys, F.col(value).alias("_v"), F.col(count).alias("_c")),
+                          keys, "_v", ["_c"]).select(
         *keys, "_v", "_c", F.col("cum__c").alias("_hi"), F.col("total__c").alias("_n"),
     ).withColumn("_lo", F.col("_hi") - F.col("_c"))
     aggs = [F.max("_n").alias("n")]
@@ -83,6 +104,21 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: str, levels: dict[s
     return out.select(*cols)
 
 
+def grouped_quantiles(df: DataFrame, keys: list[str], value: str, levels: dict[str, float]) -> DataFrame:
+    """Exact linear-interpolation quantiles (position q·(n−1)) of ``value`` per ``keys``.
+
+    Nulls are skipped. Returns ``keys`` plus one column per entry of ``levels``
+    and ``n`` (the non-null count). Groups with no values do not appear. Values
+    are counted per distinct value map-side first.
+    """
+    counts = (
+        df.select(*keys, F.col(value).alias("_v"))
+        .filter(F.col("_v").isNotNull())
+        .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    )
+    return quantiles_from_counts(counts, keys, levels, "_v", "_c")
+
+
 def long_values(df: DataFrame, columns: list[str], keys: list[str] | None = None,
                 name: str = "column", value: str = "value") -> DataFrame:
     """Unpivot ``columns`` of ``df`` into (keys..., name, value) rows of doubles."""

@@ -13,33 +13,40 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormcast.functions.stats import grouped_quantiles, long_values, running_sums
+from stormcast.functions.stats import (grouped_quantiles, long_values, moments_from_counts, quantiles_from_counts,
+                                       running_sums, value_counts)
+from stormcast.session import checkpoint_root
 
 DEFAULT_COLUMNS = ["tmax", "tmin", "precip", "wind", "gust"]
 
 
 def describe_columns(df: DataFrame, numeric: list[str] | None = None, flags: list[str] | None = None) -> DataFrame:
-    """count, mean, sample std, min, quartiles, max for numbers; count, distinct, top, freq for flags."""
+    """count, mean, sample std, min, quartiles, max for numbers; count, distinct, top, freq for flags.
+
+    One scan of ``df`` builds a value-count table for every column (flags as
+    0/1); it is checkpointed, and all statistics are read from it.
+    """
     numeric = numeric if numeric is not None else [
         c for c, t in df.dtypes if t in ("double", "float", "int", "bigint", "smallint", "tinyint")]
     flags = flags if flags is not None else [c for c, t in df.dtypes if t == "boolean"]
+    checkpoint_root(df.sparkSession)
+    wide = df.select(*[F.col(c).cast("double").alias(c) for c in numeric],
+                     *[F.col(c).cast("boolean").cast("double").alias(c) for c in flags])
+    counts = value_counts(wide, numeric + flags).checkpoint()
     parts = []
     if numeric:
-        long = long_values(df, numeric)
-        moments = long.groupBy("column").agg(
-            F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min"), F.max("value").alias("max"),
-        )
-        qs = grouped_quantiles(long, ["column"], "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75}).drop("n")
+        num_counts = counts.filter(F.col("column").isin(numeric))
+        moments = moments_from_counts(num_counts, ["column"])
+        qs = quantiles_from_counts(num_counts, ["column"], {"q25": 0.25, "q50": 0.5, "q75": 0.75}).drop("n")
         num = moments.join(qs, "column", "left").select(
             "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max",
             F.lit(None).cast("bigint").alias("n_distinct"), F.lit(None).cast("string").alias("top"),
             F.lit(None).cast("bigint").alias("freq"))
         parts.append(num)
     if flags:
-        long = df.select(*[F.col(c).cast("boolean").alias(c) for c in flags]).unpivot([], flags, "column", "value")
-        counts = long.filter(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("c"))
-        per = counts.groupBy("column").agg(
+        flag_counts = counts.filter(F.col("column").isin(flags)).select(
+            "column", (F.col("value") == 1.0).alias("value"), "c")
+        per = flag_counts.groupBy("column").agg(
             F.sum("c").alias("count"), F.count(F.lit(1)).alias("n_distinct"),
             F.max_by(F.struct(F.col("value").cast("string").alias("v"), F.col("c")),
                      F.struct(F.col("c"), (~F.col("value")).alias("false_first"))).alias("top"),
@@ -58,25 +65,32 @@ def describe_columns(df: DataFrame, numeric: list[str] | None = None, flags: lis
 
 
 def box_stats(df: DataFrame, columns: list[str] = DEFAULT_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """Box-plot statistics per column, and the outlier rows as a second result."""
-    long = long_values(df, columns, keys=["station_id", "date"]).filter(F.col("value").isNotNull())
-    q = grouped_quantiles(long, ["column"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
+    """Box-plot statistics per column, and the outlier rows as a second result.
+
+    Quartiles, whiskers and the outlier count all come from one checkpointed
+    value-count table; only the outlier rows themselves read ``df`` again.
+    """
+    checkpoint_root(df.sparkSession)
+    counts = value_counts(df, columns).checkpoint()
+    q = quantiles_from_counts(counts, ["column"], {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = q.select("column", "q1", "median", "q3", "iqr",
                       (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"), (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi"))
-    # One row per column: a bounded broadcast.
-    tagged = long.join(F.broadcast(fences), "column")
+    tagged = counts.join(fences, "column")
     whiskers = tagged.groupBy("column").agg(
         F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("whisker_lo"),
         F.max(F.when(F.col("value") <= F.col("_hi"), F.col("value"))).alias("whisker_hi"),
     )
     stats = fences.join(whiskers, "column")
     outside = (F.col("value") < F.col("whisker_lo")) | (F.col("value") > F.col("whisker_hi"))
-    outliers = long.join(F.broadcast(stats.select("column", "whisker_lo", "whisker_hi")), "column").filter(outside)
-    counts = outliers.groupBy("column").agg(F.count(F.lit(1)).alias("n_outliers"))
-    result = stats.join(counts, "column", "left").select(
+    n_out = counts.join(stats.select("column", "whisker_lo", "whisker_hi"), "column").filter(outside).groupBy(
+        "column").agg(F.sum("c").alias("n_outliers"))
+    result = stats.join(n_out, "column", "left").select(
         "column", "q1", "median", "q3", "whisker_lo", "whisker_hi",
         F.coalesce("n_outliers", F.lit(0)).cast("bigint").alias("n_outliers"))
+    long = long_values(df, columns, keys=["station_id", "date"]).filter(F.col("value").isNotNull())
+    # One row per column: a bounded broadcast.
+    outliers = long.join(F.broadcast(stats.select("column", "whisker_lo", "whisker_hi")), "column").filter(outside)
     return result, outliers.select("column", "station_id", "date", "value")
 
 
