@@ -34,12 +34,26 @@ def current_panel(spark: SparkSession, log_path: str) -> DataFrame:
     return out.select("station_id", "date", *[F.col(f"r.{c}").alias(c) for c in cols]).select(*PANEL_COLUMNS)
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def start_stream(spark: SparkSession, source: str, stations: DataFrame, log_path: str, checkpoint: str,
                  files_per_batch: int | None = None, available_now: bool = True):
-    """Start the streaming query over landed Parquet files under ``source``."""
+    """Start the streaming query over landed Parquet files under ``source``.
+
+    ``source`` is a folder that receives landed files, or one landed file; a
+    file is streamed from its folder with a name filter, since a file stream
+    watches folders.
+    """
     reader = spark.readStream.schema(RAW_RECORD_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not _is_directory(spark, source):
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        reader, source = reader.option("pathGlobFilter", name), folder
     stream = reader.parquet(source)
     writer = stream.writeStream.foreachBatch(lambda df, i: write_batch(df, i, stations, log_path)).option(
         "checkpointLocation", checkpoint)
