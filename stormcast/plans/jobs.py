@@ -210,8 +210,10 @@ def convert_units(spark, data_dir):
 
 
 def select_stations(spark, data_dir):
+    """The kept stations with their null shares; their panel rows are written beside them."""
     p = Pipeline(spark, data_dir)
-    kept, _ = C.select_stations(p.panel, p.completeness)
+    kept, rows = C.select_stations(p.panel, p.completeness)
+    FS.write_partitioned(rows, output_dir(spark, "selected_station_rows"), "year")
     return kept
 
 
@@ -413,7 +415,10 @@ def partial_autocorrelation(spark, data_dir):
 # Window features ----------------------------------------------------------
 
 def temporal_split(spark, data_dir):
-    return S.split_summary(S.temporal_split(Pipeline(spark, data_dir).panel))
+    """The panel with its split column is written; the summary per split is read from it."""
+    split_panel = FS.write_partitioned(S.temporal_split(Pipeline(spark, data_dir).panel),
+                                       output_dir(spark, "split_panel"), "split")
+    return S.split_summary(split_panel)
 
 
 def fill_flags(spark, data_dir):
