@@ -201,6 +201,50 @@ FROM station_inventory s LEFT JOIN (
     count(*) FILTER (WHERE tmax IS NULL) AS nan_tmax, count(*) FILTER (WHERE precip IS NULL) AS nan_precip
   FROM p GROUP BY station_id) c ON s.indicativo = c.station_id""")
 
+# Sea-level pressure: mean station pressure, then each pressure reduced with the station's
+# altitude, mean temperature and vapour pressure (zero when humidity is missing).
+SEA_LEVEL_PRESSURE_SQL = _over_panel("""
+SELECT station_id, date, pm AS pressure_mean,
+  pm * exp((9.80665 / 287.05) * altitude / (tmean + 273.15 + 0.0065 * altitude / 2 + 0.12 * e)) AS mslp_mean,
+  pressure_max * exp((9.80665 / 287.05) * altitude / (tmean + 273.15 + 0.0065 * altitude / 2 + 0.12 * e)) AS mslp_max,
+  pressure_min * exp((9.80665 / 287.05) * altitude / (tmean + 273.15 + 0.0065 * altitude / 2 + 0.12 * e)) AS mslp_min
+FROM (SELECT *, (pressure_max + pressure_min) / 2 AS pm,
+        coalesce(6.1094 * exp(17.625 * tmean / (tmean + 243.04)) * rh_mean / 100, 0) AS e FROM p)
+""")
+# Forecast targets that need every one of the next N flags to be known.
+STRICT_TARGETS_SQL = _over_labels(
+    "SELECT station_id, date, " + ", ".join(
+        f"CASE WHEN count(extreme_{v}) OVER (PARTITION BY station_id ORDER BY date "
+        f"ROWS BETWEEN 1 FOLLOWING AND {n} FOLLOWING) = {n} THEN CAST(max(CAST(extreme_{v} AS INTEGER)) OVER "
+        f"(PARTITION BY station_id ORDER BY date ROWS BETWEEN 1 FOLLOWING AND {n} FOLLOWING) AS TINYINT) END "
+        f"AS target_{v}_{n}"
+        for v in ("tmax", "tmin", "precip", "gust") for n in (1, 3, 7)) + " FROM lab")
+# Rows since precipitation was last non-zero or missing.
+DAYS_SINCE_RAIN_SQL = _over_panel("""
+SELECT station_id, date, CAST(rn - max(CASE WHEN precip IS NULL OR precip <> 0 THEN rn END)
+  OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER)
+  AS days_since_prec
+FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY date) AS rn FROM p)
+""")
+# Northern-, southern-, eastern- and westernmost stations with data and the bounding box.
+NETWORK_EXTENT_SQL = _over_panel("""
+, s AS (SELECT DISTINCT station_id, lat, lon FROM p WHERE lat IS NOT NULL AND lon IS NOT NULL),
+edges AS (
+  SELECT 'north' AS edge, arg_min(station_id, (-lat, station_id)) AS station_id FROM s
+  UNION ALL SELECT 'south', arg_min(station_id, (lat, station_id)) FROM s
+  UNION ALL SELECT 'east', arg_min(station_id, (-lon, station_id)) FROM s
+  UNION ALL SELECT 'west', arg_min(station_id, (lon, station_id)) FROM s)
+SELECT edges.edge, s.station_id, s.lat, s.lon,
+  (SELECT min(lat) FROM s) AS min_lat, (SELECT max(lat) FROM s) AS max_lat,
+  (SELECT min(lon) FROM s) AS min_lon, (SELECT max(lon) FROM s) AS max_lon,
+  ((SELECT min(lat) FROM s) + (SELECT max(lat) FROM s)) / 2 AS mid_lat,
+  ((SELECT min(lon) FROM s) + (SELECT max(lon) FROM s)) / 2 AS mid_lon
+FROM edges JOIN s USING (station_id)
+""")
+# Every labelled row tied for the highest maximum temperature.
+RECORD_ROWS_SQL = _over_labels(
+    "SELECT station_id, date, tmax AS value FROM lab WHERE tmax = (SELECT max(tmax) FROM lab)")
+
 REFERENCE_SQL = {
     "clean_measures": CLEAN_MEASURES_SQL,
     "clean_precipitation": CLEAN_PRECIPITATION_SQL,
@@ -224,4 +268,11 @@ REFERENCE_SQL = {
     "correlation": CORRELATION_SQL,
     "temporal_split": TEMPORAL_SPLIT_SQL,
     "cyclical_time": CYCLICAL_TIME_SQL,
+    "sea_level_pressure": SEA_LEVEL_PRESSURE_SQL,
+    "strict_targets": STRICT_TARGETS_SQL,
+    "days_since_rain": DAYS_SINCE_RAIN_SQL,
+    "network_extent": NETWORK_EXTENT_SQL,
+    "record_rows": RECORD_ROWS_SQL,
+    "station_completeness": STATION_COMPLETENESS_SQL,
+    "lag_features": LAG_FEATURES_SQL,
 }
