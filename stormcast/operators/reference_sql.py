@@ -245,6 +245,36 @@ FROM edges JOIN s USING (station_id)
 RECORD_ROWS_SQL = _over_labels(
     "SELECT station_id, date, tmax AS value FROM lab WHERE tmax = (SELECT max(tmax) FROM lab)")
 
+# Summary statistics of the labelled columns: moments and quartiles of numbers,
+# count, distinct values and most frequent value (ties: false first) of flags.
+DESCRIBE_COLUMNS_SQL = _over_labels("""
+, num AS (UNPIVOT (SELECT CAST(tmax AS DOUBLE) AS tmax, CAST(tmin AS DOUBLE) AS tmin, CAST(precip AS DOUBLE) AS precip, CAST(wind AS DOUBLE) AS wind, CAST(gust AS DOUBLE) AS gust, CAST(tmax_threshold AS DOUBLE) AS tmax_threshold, CAST(tmin_threshold AS DOUBLE) AS tmin_threshold, CAST(precip_threshold AS DOUBLE) AS precip_threshold, CAST(wind_threshold AS DOUBLE) AS wind_threshold, CAST(gust_threshold AS DOUBLE) AS gust_threshold FROM lab)
+  ON tmax, tmin, precip, wind, gust, tmax_threshold, tmin_threshold, precip_threshold, wind_threshold, gust_threshold INTO NAME "column" VALUE value),
+fl AS (UNPIVOT (SELECT extreme_tmax, extreme_tmin, extreme_precip, extreme_wind, extreme_gust FROM lab) ON extreme_tmax, extreme_tmin, extreme_precip, extreme_wind, extreme_gust INTO NAME "column" VALUE value),
+fc AS (SELECT "column", value, count(*) AS c FROM fl GROUP BY ALL)
+SELECT "column", count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+  quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
+  max(value) AS max, NULL::BIGINT AS n_distinct, NULL::VARCHAR AS top, NULL::BIGINT AS freq
+FROM num GROUP BY "column"
+UNION ALL
+SELECT "column", sum(c)::BIGINT, NULL, NULL, NULL, NULL, NULL, NULL, NULL, count(*),
+  CAST(arg_max(value, (c, NOT value)) AS VARCHAR), max(c)
+FROM fc GROUP BY "column"
+""")
+# Box-plot statistics of five panel measures: quartiles, whiskers within 1.5 IQR, outlier count.
+BOX_STATS_SQL = _over_panel("""
+, v AS (UNPIVOT (SELECT tmax, tmin, precip, wind, gust FROM p) ON tmax, tmin, precip, wind, gust
+  INTO NAME "column" VALUE value),
+q AS (SELECT "column", quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+  quantile_cont(value, 0.75) AS q3 FROM v GROUP BY "column"),
+w AS (SELECT q."column", q1, median, q3,
+  min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS whisker_lo,
+  max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS whisker_hi
+  FROM q JOIN v USING ("column") GROUP BY ALL)
+SELECT w.*, (SELECT count(*) FROM v WHERE v."column" = w."column"
+  AND (v.value < w.whisker_lo OR v.value > w.whisker_hi)) AS n_outliers FROM w
+""")
+
 REFERENCE_SQL = {
     "clean_measures": CLEAN_MEASURES_SQL,
     "clean_precipitation": CLEAN_PRECIPITATION_SQL,
@@ -275,4 +305,6 @@ REFERENCE_SQL = {
     "record_rows": RECORD_ROWS_SQL,
     "station_completeness": STATION_COMPLETENESS_SQL,
     "lag_features": LAG_FEATURES_SQL,
+    "describe_columns": DESCRIBE_COLUMNS_SQL,
+    "box_stats": BOX_STATS_SQL,
 }
