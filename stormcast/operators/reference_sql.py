@@ -119,7 +119,7 @@ LABEL_EXTREMES_SQL = f"""
 WITH p AS ({CLEAN_PANEL_SQL}),
 pooled AS (
   SELECT station_id, month(date + CAST(o AS INTEGER)) AS month, day(date + CAST(o AS INTEGER)) AS day, tmax, tmin, precip, wind, gust
-  FROM p, range(-2, 3) t(o) WHERE year <= 2018
+  FROM (SELECT *, unnest(range(-2, 3)) AS o FROM p WHERE year <= 2018)
 ),
 thr AS (
   SELECT station_id, month, day,
@@ -138,7 +138,7 @@ DAILY_THRESHOLDS_SQL = f"""
 WITH p AS ({CLEAN_PANEL_SQL}),
 pooled AS (
   SELECT station_id, month(date + CAST(o AS INTEGER)) AS month, day(date + CAST(o AS INTEGER)) AS day, tmax, tmin, precip, wind, gust
-  FROM p, range(-2, 3) t(o) WHERE year <= 2018
+  FROM (SELECT *, unnest(range(-2, 3)) AS o FROM p WHERE year <= 2018)
 )
 SELECT station_id, month, day,
   quantile_cont(tmax, 0.95) AS tmax_threshold, quantile_cont(tmin, 0.05) AS tmin_threshold,
@@ -275,6 +275,28 @@ SELECT w.*, (SELECT count(*) FROM v WHERE v."column" = w."column"
   AND (v.value < w.whisker_lo OR v.value > w.whisker_hi)) AS n_outliers FROM w
 """)
 
+# Trailing means and maxima over 3, 7 and 14 rows, and precipitation sums, when every row is known.
+ROLLING_FEATURES_SQL = _over_labels(
+    "SELECT station_id, date, " + ",\n".join(['CASE WHEN count(tmax) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) = 3 THEN avg(tmax) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) END AS tmax_roll_3_mean', 'CASE WHEN count(tmax) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) = 3 THEN max(tmax) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) END AS tmax_roll_3_max', 'CASE WHEN count(tmin) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) = 3 THEN avg(tmin) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) END AS tmin_roll_3_mean', 'CASE WHEN count(tmin) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) = 3 THEN max(tmin) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) END AS tmin_roll_3_max', 'CASE WHEN count(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) = 3 THEN avg(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) END AS precip_roll_3_mean', 'CASE WHEN count(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) = 3 THEN max(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) END AS precip_roll_3_max', 'CASE WHEN count(gust) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) = 3 THEN avg(gust) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) END AS gust_roll_3_mean', 'CASE WHEN count(gust) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) = 3 THEN max(gust) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) END AS gust_roll_3_max', 'CASE WHEN count(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) = 3 THEN sum(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) END AS precip_roll_3_sum', 'CASE WHEN count(tmax) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7 THEN avg(tmax) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS tmax_roll_7_mean', 'CASE WHEN count(tmax) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7 THEN max(tmax) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS tmax_roll_7_max', 'CASE WHEN count(tmin) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7 THEN avg(tmin) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS tmin_roll_7_mean', 'CASE WHEN count(tmin) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7 THEN max(tmin) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS tmin_roll_7_max', 'CASE WHEN count(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7 THEN avg(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS precip_roll_7_mean', 'CASE WHEN count(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7 THEN max(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS precip_roll_7_max', 'CASE WHEN count(gust) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7 THEN avg(gust) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS gust_roll_7_mean', 'CASE WHEN count(gust) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7 THEN max(gust) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS gust_roll_7_max', 'CASE WHEN count(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7 THEN sum(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS precip_roll_7_sum', 'CASE WHEN count(tmax) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) = 14 THEN avg(tmax) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) END AS tmax_roll_14_mean', 'CASE WHEN count(tmax) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) = 14 THEN max(tmax) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) END AS tmax_roll_14_max', 'CASE WHEN count(tmin) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) = 14 THEN avg(tmin) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) END AS tmin_roll_14_mean', 'CASE WHEN count(tmin) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) = 14 THEN max(tmin) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) END AS tmin_roll_14_max', 'CASE WHEN count(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) = 14 THEN avg(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) END AS precip_roll_14_mean', 'CASE WHEN count(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) = 14 THEN max(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) END AS precip_roll_14_max', 'CASE WHEN count(gust) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) = 14 THEN avg(gust) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) END AS gust_roll_14_mean', 'CASE WHEN count(gust) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) = 14 THEN max(gust) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) END AS gust_roll_14_max', 'CASE WHEN count(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) = 14 THEN sum(precip) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) END AS precip_roll_14_sum']) + " FROM lab")
+# Rows since the last extreme of each target variable, and yesterday's flag.
+EXTREME_HISTORY_SQL = _over_labels(
+    "SELECT station_id, date, " + ",\n".join(['CAST(rn - max(CASE WHEN CAST(coalesce(extreme_tmax, false) AS INTEGER) = 1 THEN rn END) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS days_since_tmax_ex', 'CAST(lag(CAST(coalesce(extreme_tmax, false) AS INTEGER), 1) OVER (PARTITION BY station_id ORDER BY date) AS TINYINT) AS extreme_tmax_lag_1', 'CAST(rn - max(CASE WHEN CAST(coalesce(extreme_tmin, false) AS INTEGER) = 1 THEN rn END) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS days_since_tmin_ex', 'CAST(lag(CAST(coalesce(extreme_tmin, false) AS INTEGER), 1) OVER (PARTITION BY station_id ORDER BY date) AS TINYINT) AS extreme_tmin_lag_1', 'CAST(rn - max(CASE WHEN CAST(coalesce(extreme_precip, false) AS INTEGER) = 1 THEN rn END) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS days_since_precip_ex', 'CAST(lag(CAST(coalesce(extreme_precip, false) AS INTEGER), 1) OVER (PARTITION BY station_id ORDER BY date) AS TINYINT) AS extreme_precip_lag_1', 'CAST(rn - max(CASE WHEN CAST(coalesce(extreme_gust, false) AS INTEGER) = 1 THEN rn END) OVER (PARTITION BY station_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS days_since_gust_ex', 'CAST(lag(CAST(coalesce(extreme_gust, false) AS INTEGER), 1) OVER (PARTITION BY station_id ORDER BY date) AS TINYINT) AS extreme_gust_lag_1']) +
+    " FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY date) AS rn FROM lab)")
+# Share of train rows beyond their own threshold (nulls count as not beyond), one global group.
+EXCEEDANCE_RATE_SQL = _over_labels(
+    "SELECT 'global' AS grp, avg(CASE WHEN tmax > tmax_threshold THEN 1.0 ELSE 0.0 END) AS rate, "
+    "count(*) AS n_rows FROM lab WHERE year <= 2018")
+# Calendar-day percentile band of the maximum-temperature threshold across stations.
+THRESHOLD_BAND_SQL = f"""
+WITH p AS ({CLEAN_PANEL_SQL}),
+pooled AS (
+  SELECT station_id, month(date + CAST(o AS INTEGER)) AS month, day(date + CAST(o AS INTEGER)) AS day, tmax
+  FROM (SELECT *, unnest(range(-2, 3)) AS o FROM p WHERE year <= 2018)),
+thr AS (SELECT station_id, month, day, quantile_cont(tmax, 0.95) AS t FROM pooled GROUP BY ALL)
+SELECT month, day, quantile_cont(t, 0.05) AS p05, quantile_cont(t, 0.5) AS p50, quantile_cont(t, 0.95) AS p95,
+  count(t) AS n_stations FROM thr GROUP BY month, day HAVING count(t) > 0
+"""
+
 REFERENCE_SQL = {
     "clean_measures": CLEAN_MEASURES_SQL,
     "clean_precipitation": CLEAN_PRECIPITATION_SQL,
@@ -307,4 +329,8 @@ REFERENCE_SQL = {
     "lag_features": LAG_FEATURES_SQL,
     "describe_columns": DESCRIBE_COLUMNS_SQL,
     "box_stats": BOX_STATS_SQL,
+    "rolling_features": ROLLING_FEATURES_SQL,
+    "extreme_history": EXTREME_HISTORY_SQL,
+    "exceedance_rate": EXCEEDANCE_RATE_SQL,
+    "threshold_band": THRESHOLD_BAND_SQL,
 }
