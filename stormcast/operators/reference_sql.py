@@ -297,6 +297,40 @@ SELECT month, day, quantile_cont(t, 0.05) AS p05, quantile_cont(t, 0.5) AS p50,
   count(t) AS n_stations FROM thr GROUP BY month, day HAVING count(t) > 0
 """
 
+# Station calendar-day percentiles of maximum temperature averaged over stations, one global group.
+CLIMATOLOGY_SQL = _over_labels("""
+, s AS (SELECT station_id, doy, quantile_cont(tmax, 0.05) AS p05, quantile_cont(tmax, 0.5) AS p50,
+  quantile_cont(tmax, 0.95) AS p95 FROM lab GROUP BY station_id, doy)
+SELECT 'global' AS grp, doy, avg(p05) AS p05, avg(p50) AS p50, avg(p95) AS p95, count(p50) AS n_stations,
+  1 AS grp_rank FROM s GROUP BY doy
+""")
+# Persistence of extremes per variable: chance of an extreme next row, given one today, and episode length.
+EXTREME_PERSISTENCE_SQL = _over_labels("""
+, f AS (SELECT 'tmax' AS variable, coalesce(extreme_tmax, false) AS today,
+    lead(extreme_tmax) OVER (PARTITION BY station_id ORDER BY date) AS nxt, extreme_tmax AS flag, station_id, date FROM lab\n  UNION ALL SELECT 'tmin' AS variable, coalesce(extreme_tmin, false) AS today,
+    lead(extreme_tmin) OVER (PARTITION BY station_id ORDER BY date) AS nxt, extreme_tmin AS flag, station_id, date FROM lab\n  UNION ALL SELECT 'precip' AS variable, coalesce(extreme_precip, false) AS today,
+    lead(extreme_precip) OVER (PARTITION BY station_id ORDER BY date) AS nxt, extreme_precip AS flag, station_id, date FROM lab\n  UNION ALL SELECT 'gust' AS variable, coalesce(extreme_gust, false) AS today,
+    lead(extreme_gust) OVER (PARTITION BY station_id ORDER BY date) AS nxt, extreme_gust AS flag, station_id, date FROM lab),
+runs AS (SELECT variable, station_id, flag,
+  sum(CASE WHEN flag THEN 0 ELSE 1 END) OVER (PARTITION BY variable, station_id ORDER BY date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM f),
+episodes AS (SELECT variable, avg(n) AS mean_episode FROM (
+  SELECT variable, station_id, run, count(*) AS n FROM runs WHERE flag GROUP BY ALL) GROUP BY variable),
+rates AS (SELECT variable, avg(CASE WHEN nxt THEN 1.0 ELSE 0.0 END) AS p_next,
+  avg(CASE WHEN nxt THEN 1.0 ELSE 0.0 END) FILTER (WHERE today) AS p_next_given
+  FROM f WHERE nxt IS NOT NULL GROUP BY variable)
+SELECT 'global' AS grp, variable, p_next, p_next_given,
+  CASE WHEN p_next > 0 THEN p_next_given / p_next END AS lift, coalesce(mean_episode, 0) AS mean_episode
+FROM rates LEFT JOIN episodes USING (variable)
+""")
+# Yearly null percentage of maximum temperature for stations opened before 2002 and the rest.
+NULLS_BY_COHORT_SQL = _over_panel("""
+, c AS (SELECT station_id, CASE WHEN min(date) < DATE '2002-01-01' THEN 'before_2002' ELSE 'from_2002' END AS cohort
+  FROM p GROUP BY station_id)
+SELECT cohort, year, 100.0 * avg(CASE WHEN tmax IS NULL THEN 1.0 ELSE 0.0 END) AS null_pct, count(*) AS n_rows
+FROM p JOIN c USING (station_id) GROUP BY cohort, year
+""")
+
 REFERENCE_SQL = {
     "clean_measures": CLEAN_MEASURES_SQL,
     "clean_precipitation": CLEAN_PRECIPITATION_SQL,
@@ -333,4 +367,7 @@ REFERENCE_SQL = {
     "extreme_history": EXTREME_HISTORY_SQL,
     "exceedance_rate": EXCEEDANCE_RATE_SQL,
     "threshold_band": THRESHOLD_BAND_SQL,
+    "climatology": CLIMATOLOGY_SQL,
+    "extreme_persistence": EXTREME_PERSISTENCE_SQL,
+    "nulls_by_cohort": NULLS_BY_COHORT_SQL,
 }
