@@ -331,6 +331,102 @@ SELECT cohort, year, 100.0 * avg(CASE WHEN tmax IS NULL THEN 1.0 ELSE 0.0 END) A
 FROM p JOIN c USING (station_id) GROUP BY cohort, year
 """)
 
+# Non-key columns of the clean panel, in panel order.
+PANEL_VALUE_COLUMNS = [
+    "name", "province", "tmean", "tmax", "tmin", "wind", "gust", "gust_dir", "rh_mean", "rh_max", "rh_min",
+    "precip", "sunshine", "pressure_max", "pressure_min", "lon", "lat", "tmax_minute", "tmin_minute",
+    "gust_minute", "rh_max_minute", "rh_min_minute", "pressure_max_minute", "pressure_min_minute",
+    "tmax_multiple", "tmin_multiple", "gust_dir_multiple", "rh_max_multiple", "rh_min_multiple", "precip_trace",
+    "precip_accumulated", "pressure_max_multiple", "pressure_min_multiple", "year", "month", "day", "doy",
+    "altitude",
+]
+
+# Every panel station crossed with every day from 1 January of the first year to 31 December of the last.
+_SPINE = """
+, spine AS (
+  SELECT s.station_id, CAST(d.day AS DATE) AS date
+  FROM (SELECT DISTINCT station_id FROM p) s
+  CROSS JOIN (SELECT unnest(generate_series(make_date(min(year), 1, 1), make_date(max(year), 12, 31),
+    INTERVAL 1 DAY)) AS day FROM p) d)
+"""
+CALENDAR_SPINE_SQL = _over_panel(_SPINE + "SELECT station_id, date FROM spine")
+# Spine days without an observation, with the station's inventory attributes.
+MISSING_DAYS_SQL = _over_panel(_SPINE + f"""
+, inv AS ({INGEST_STATIONS_SQL})
+SELECT spine.station_id, spine.date, inv.lat, inv.lon, inv.name, inv.province
+FROM spine LEFT JOIN inv USING (station_id)
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.station_id = spine.station_id AND p.date = spine.date)
+""")
+# Value minus the value one and three rows earlier, for six measures including sea-level pressure.
+DIFF_FEATURES_SQL = f"""
+WITH lab AS ({LABEL_EXTREMES_SQL}), slp AS ({SEA_LEVEL_PRESSURE_SQL}),
+x AS (SELECT lab.station_id, lab.date, lab.tmax, lab.tmin, lab.precip, lab.gust, slp.mslp_min, slp.mslp_max
+  FROM lab JOIN slp USING (station_id, date))
+SELECT station_id, date, """ + ", ".join(
+    f"{c} - lag({c}, {n}) OVER (PARTITION BY station_id ORDER BY date) AS {c}_diff_{n}"
+    for c in ("tmax", "tmin", "precip", "gust", "mslp_min", "mslp_max") for n in (1, 3)) + " FROM x"
+# Mean and count of the known strict targets per variable and horizon, one global group.
+TARGET_PREVALENCE_SQL = f"""
+WITH t AS ({STRICT_TARGETS_SQL}),
+long AS (UNPIVOT (SELECT """ + ", ".join(
+    f"CAST(target_{v}_{n} AS DOUBLE) AS target_{v}_{n}" for v in ("tmax", "tmin", "precip", "gust")
+    for n in (1, 3, 7)) + """ FROM t)
+  ON COLUMNS(*) INTO NAME name VALUE value)
+SELECT 'global' AS grp, split_part(name, '_', 2) AS variable, CAST(split_part(name, '_', 3) AS INTEGER) AS horizon,
+  avg(value) AS prevalence, count(value) AS n
+FROM long GROUP BY ALL
+"""
+# Fifty equal-width bins per measure over [min, max]; the last bin also holds the maximum.
+HISTOGRAM_SQL = _over_panel("""
+, v AS (UNPIVOT (SELECT tmax, tmin, precip, wind, gust FROM p) ON tmax, tmin, precip, wind, gust
+  INTO NAME "column" VALUE value),
+r AS (SELECT "column", CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo0,
+  CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi0 FROM v GROUP BY ALL),
+b AS (SELECT "column", i AS bin, lo0 + i * ((hi0 - lo0) / 50) AS lo, lo0 + (i + 1) * ((hi0 - lo0) / 50) AS hi
+  FROM r CROSS JOIN range(0, 50) t(i))
+SELECT b."column", CAST(b.bin AS INTEGER) AS bin, b.lo, b.hi, count(v.value) AS count
+FROM b LEFT JOIN v ON v."column" = b."column" AND v.value >= b.lo AND (v.value < b.hi OR b.bin = 49)
+GROUP BY ALL
+""")
+# Per panel station: null share of every non-key column and the first known station attributes.
+NULLS_BY_STATION_SQL = _over_panel(
+    "SELECT station_id, " + ", ".join(
+        f"arg_min({a}, date) FILTER (WHERE {a} IS NOT NULL) AS {a}"
+        for a in ("name", "province", "altitude", "lat", "lon")) + ", " + ", ".join(
+        f"avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) AS share_{c}" for c in PANEL_VALUE_COLUMNS)
+    + " FROM p GROUP BY station_id")
+# Per panel column: share of stations that never report it and the mean per-station null share, in percent.
+SENSOR_ABSENCE_SQL = f"""
+WITH s AS ({NULLS_BY_STATION_SQL}),
+long AS (UNPIVOT (SELECT station_id, """ + ", ".join(f"share_{c}" for c in PANEL_VALUE_COLUMNS) + """ FROM s)
+  ON COLUMNS('^share_') INTO NAME name VALUE share)
+SELECT substr(name, 7) AS "column", 100.0 * avg(CASE WHEN share = 1 THEN 1.0 ELSE 0.0 END) AS pct_never,
+  100.0 * avg(share) AS mean_null_pct
+FROM long GROUP BY name
+"""
+# Maximal runs of consecutive rows flagged extreme, per station and variable.
+EXTREME_EPISODES_SQL = _over_labels("""
+, f AS (""" + "\n  UNION ALL ".join(
+    f"SELECT station_id, date, '{v}' AS variable, coalesce(extreme_{v}, false) AS flag FROM lab"
+    for v in ("tmax", "tmin", "precip", "wind", "gust")) + """),
+g AS (SELECT *, row_number() OVER (PARTITION BY station_id, variable ORDER BY date)
+  - row_number() OVER (PARTITION BY station_id, variable, flag ORDER BY date) AS island FROM f)
+SELECT station_id, variable, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS length
+FROM g WHERE flag GROUP BY station_id, variable, island
+""")
+# One-row summary of the panel: size, stations, high stations, missing-day and null shares, years covered.
+DATASET_SUMMARY_SQL = _over_panel("""
+, s AS (SELECT station_id, count(*) AS n, max(altitude) AS alt, datediff('day', min(date), max(date)) + 1 AS expected
+  FROM p GROUP BY station_id),
+nulls AS (SELECT """ + " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in PANEL_VALUE_COLUMNS) + f""" AS cells
+  FROM p)
+SELECT sum(n)::BIGINT AS n_rows, count(*) AS n_stations, count(*) FILTER (WHERE alt > 750) AS n_high,
+  max(alt) AS max_altitude, avg((expected - n) / expected) AS mean_missing_share,
+  (SELECT cells FROM nulls) / (sum(n) * {len(PANEL_VALUE_COLUMNS)}) AS mean_null_share,
+  sum(n) / count(*) / 365.25 AS mean_years
+FROM s
+""")
+
 REFERENCE_SQL = {
     "clean_measures": CLEAN_MEASURES_SQL,
     "clean_precipitation": CLEAN_PRECIPITATION_SQL,
@@ -370,4 +466,13 @@ REFERENCE_SQL = {
     "climatology": CLIMATOLOGY_SQL,
     "extreme_persistence": EXTREME_PERSISTENCE_SQL,
     "nulls_by_cohort": NULLS_BY_COHORT_SQL,
+    "calendar_spine": CALENDAR_SPINE_SQL,
+    "missing_days": MISSING_DAYS_SQL,
+    "diff_features": DIFF_FEATURES_SQL,
+    "target_prevalence": TARGET_PREVALENCE_SQL,
+    "histogram": HISTOGRAM_SQL,
+    "nulls_by_station": NULLS_BY_STATION_SQL,
+    "sensor_absence": SENSOR_ABSENCE_SQL,
+    "extreme_episodes": EXTREME_EPISODES_SQL,
+    "dataset_summary": DATASET_SUMMARY_SQL,
 }
