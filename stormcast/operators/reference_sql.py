@@ -427,6 +427,60 @@ SELECT sum(n)::BIGINT AS n_rows, count(*) AS n_stations, count(*) FILTER (WHERE
 FROM s
 """)
 
+# The daily reanalysis shards as one long table; copies of a key that disagree raise an error.
+COMBINE_GRID_SHARDS_SQL = r"""
+WITH r AS (
+  SELECT regexp_replace(string_split(shard, '_daily_')[-1], '\.nc$', '') AS variable,
+    CAST(valid_time AS DATE) AS date, latitude AS lat, longitude AS lon,
+    CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+  FROM grid_shards WHERE contains(shard, '_daily_'))
+SELECT variable, date, lat, lon,
+  CASE WHEN min(value) <> max(value) OR (count(value) > 0 AND count(value) < count(*))
+    THEN error('grid copies disagree') ELSE max(value) END AS value
+FROM r GROUP BY variable, date, lat, lon
+"""
+# Ten station measures per grid point and day from the eleven grid variables.
+GRID_MEASURES_SQL = f"""
+WITH g AS ({COMBINE_GRID_SHARDS_SQL}),
+w AS (PIVOT g ON variable IN ('surface_pressure', 'maximum_surface_pressure', 'minimum_surface_pressure',
+  '2m_temperature', 'maximum_2m_temperature', 'minimum_2m_temperature', 'total_precipitation', '10m_wind_gust',
+  '10m_u_component_of_wind', '10m_v_component_of_wind', '2m_dewpoint_temperature')
+  USING max(value) GROUP BY date, lat, lon)
+SELECT date, lat, lon, "surface_pressure" AS mslp_mean, "maximum_surface_pressure" AS mslp_max,
+  "minimum_surface_pressure" AS mslp_min, "2m_temperature" AS tmean, "maximum_2m_temperature" AS tmax,
+  "minimum_2m_temperature" AS tmin, "total_precipitation" AS precip, "10m_wind_gust" AS gust,
+  sqrt("10m_u_component_of_wind" ^ 2 + "10m_v_component_of_wind" ^ 2) AS wind,
+  100 * (6.1094 * exp(17.625 * ("2m_dewpoint_temperature" - 273.15) / ("2m_dewpoint_temperature" - 273.15 + 243.04)))
+    / (6.1094 * exp(17.625 * ("2m_temperature" - 273.15) / ("2m_temperature" - 273.15 + 243.04))) AS rh_mean
+FROM w
+"""
+# Each spine station-day snapped to the nearest latitude, longitude and day of every variable's own axes;
+# ties go to the larger axis value.
+NEAREST_GRID_LOOKUP_SQL = _over_panel(_SPINE + f"""
+, g AS ({COMBINE_GRID_SHARDS_SQL}),
+inv AS ({INGEST_STATIONS_SQL}),
+vs AS (SELECT DISTINCT g.variable, inv.station_id, inv.lat, inv.lon FROM inv CROSS JOIN (SELECT DISTINCT variable FROM g) g
+  WHERE inv.lat IS NOT NULL AND inv.lon IS NOT NULL AND inv.station_id IN (SELECT station_id FROM spine)),
+lat_axis AS (SELECT DISTINCT variable, lat AS a FROM g),
+lon_axis AS (SELECT DISTINCT variable, lon AS a FROM g),
+day_axis AS (SELECT DISTINCT variable, date AS a FROM g),
+cells AS (
+  SELECT vs.variable, vs.station_id,
+    (SELECT arg_min(a, (abs(a - vs.lat), -a)) FROM lat_axis x WHERE x.variable = vs.variable) AS grid_lat,
+    (SELECT arg_min(a, (abs(a - vs.lon), -a)) FROM lon_axis x WHERE x.variable = vs.variable) AS grid_lon
+  FROM vs),
+days AS (SELECT DISTINCT v.variable, s.date FROM spine s CROSS JOIN (SELECT DISTINCT variable FROM g) v),
+snapped AS (
+  SELECT d.variable, d.date,
+    (SELECT arg_min(a, (abs(datediff('day', d.date, a)), -datediff('day', DATE '1970-01-01', a)))
+     FROM day_axis x WHERE x.variable = d.variable) AS grid_date
+  FROM days d)
+SELECT c.variable, s.station_id, s.date, c.grid_lat, c.grid_lon, sn.grid_date, g.value
+FROM spine s JOIN cells c USING (station_id)
+JOIN snapped sn ON sn.variable = c.variable AND sn.date = s.date
+LEFT JOIN g ON g.variable = c.variable AND g.date = sn.grid_date AND g.lat = c.grid_lat AND g.lon = c.grid_lon
+""")
+
 REFERENCE_SQL = {
     "clean_measures": CLEAN_MEASURES_SQL,
     "clean_precipitation": CLEAN_PRECIPITATION_SQL,
@@ -475,4 +529,7 @@ REFERENCE_SQL = {
     "sensor_absence": SENSOR_ABSENCE_SQL,
     "extreme_episodes": EXTREME_EPISODES_SQL,
     "dataset_summary": DATASET_SUMMARY_SQL,
+    "combine_grid_shards": COMBINE_GRID_SHARDS_SQL,
+    "grid_measures": GRID_MEASURES_SQL,
+    "nearest_grid_lookup": NEAREST_GRID_LOOKUP_SQL,
 }
