@@ -481,6 +481,53 @@ JOIN snapped sn ON sn.variable = c.variable AND sn.date = s.date
 LEFT JOIN g ON g.variable = c.variable AND g.date = sn.grid_date AND g.lat = c.grid_lat AND g.lon = c.grid_lon
 """)
 
+# Stations passing every coverage test (shares from 1990 on ≤ 0.20, missing share ≤ 0.01, open by 2010,
+# still reporting in 2024, altitude ≤ 750 m), with their null shares.
+_SELECTION_MEASURES = ["tmean", "tmax", "tmin", "wind", "gust", "rh_mean", "precip", "pressure_max", "pressure_min"]
+SELECT_STATIONS_SQL = f"""
+WITH comp AS ({STATION_COMPLETENESS_SQL}),
+p AS ({CLEAN_PANEL_SQL}),
+shares AS (SELECT station_id, """ + ", ".join(
+    f"avg(CASE WHEN {m} IS NULL THEN 1.0 ELSE 0.0 END) AS null_share_{m}" for m in _SELECTION_MEASURES) + """
+  FROM p WHERE year >= 1990 GROUP BY station_id)
+SELECT shares.* FROM shares JOIN comp USING (station_id)
+WHERE """ + " AND ".join(f"null_share_{m} <= 0.20" for m in _SELECTION_MEASURES) + """
+  AND missing_share <= 0.01 AND first_day <= DATE '2010-01-01' AND last_day >= DATE '2024-01-01' AND altitude <= 750
+"""
+# Maximum and minimum temperature and precipitation of the first station (by id) over its whole record.
+STATION_SLICE_SQL = _over_panel(
+    "SELECT station_id, date, tmax, tmin, precip FROM p WHERE station_id = (SELECT min(station_id) FROM p)")
+# The panel's maximum temperature by station, then date.
+ORDERED_PANEL_SQL = _over_panel("SELECT station_id, date, tmax FROM p ORDER BY station_id, date")
+# Stations with data spread evenly from 0 to 100 by missing-day share, ties broken by id.
+STATION_PERCENTILES_SQL = f"""
+WITH comp AS ({STATION_COMPLETENESS_SQL}),
+k AS (SELECT station_id, CAST(missing_share AS DOUBLE) AS sort_value,
+  row_number() OVER (ORDER BY missing_share, station_id) AS i, count(*) OVER () AS n
+  FROM comp WHERE n_days > 0 AND missing_share IS NOT NULL)
+SELECT station_id, sort_value, CASE WHEN n <= 1 THEN 0.0 ELSE 100.0 * (i - 1) / (n - 1) END AS position FROM k
+"""
+# Stations ranked by maximum-temperature null share (ties share the mean rank), one row per listed share.
+STATION_NULL_RANKS_SQL = f"""
+WITH s AS ({NULLS_BY_STATION_SQL}),
+r AS (SELECT station_id, rank() OVER (ORDER BY share_tmax) + (count(*) OVER (PARTITION BY share_tmax) - 1) / 2.0
+  AS avg_rank FROM s),
+long AS (UNPIVOT (SELECT station_id, share_tmax, share_tmin, share_precip, share_wind, share_gust FROM s)
+  ON share_tmax, share_tmin, share_precip, share_wind, share_gust INTO NAME "column" VALUE share)
+SELECT long.station_id, long."column", r.avg_rank, long.share FROM long JOIN r USING (station_id)
+"""
+# Range of the province climatology's median maximum-temperature curve, highest first.
+SEASONAL_AMPLITUDE_SQL = _over_labels("""
+, s AS (SELECT CAST(province AS VARCHAR) AS grp, station_id, doy, quantile_cont(tmax, 0.5) AS p50
+  FROM lab GROUP BY ALL),
+c AS (SELECT grp, doy, avg(p50) AS p50 FROM s GROUP BY grp, doy)
+SELECT grp, max(p50) - min(p50) AS amplitude FROM c GROUP BY grp
+""")
+# Daily mean maximum temperature and mean threshold over train and validation rows (years up to 2021).
+SERIES_VS_THRESHOLD_SQL = _over_labels(
+    "SELECT 'global' AS grp, date, avg(tmax) AS mean_value, avg(tmax_threshold) AS mean_threshold "
+    "FROM lab WHERE year <= 2021 GROUP BY date")
+
 REFERENCE_SQL = {
     "clean_measures": CLEAN_MEASURES_SQL,
     "clean_precipitation": CLEAN_PRECIPITATION_SQL,
@@ -532,4 +579,11 @@ REFERENCE_SQL = {
     "combine_grid_shards": COMBINE_GRID_SHARDS_SQL,
     "grid_measures": GRID_MEASURES_SQL,
     "nearest_grid_lookup": NEAREST_GRID_LOOKUP_SQL,
+    "select_stations": SELECT_STATIONS_SQL,
+    "station_slice": STATION_SLICE_SQL,
+    "ordered_panel": ORDERED_PANEL_SQL,
+    "station_percentiles": STATION_PERCENTILES_SQL,
+    "station_null_ranks": STATION_NULL_RANKS_SQL,
+    "seasonal_amplitude": SEASONAL_AMPLITUDE_SQL,
+    "series_vs_threshold": SERIES_VS_THRESHOLD_SQL,
 }
