@@ -47,10 +47,24 @@ def strip_space(c) -> Column:
     return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
+DIGITS = "0123456789"
+
+
+def only_chars(t: Column, allowed: str, rest: str = "") -> Column:
+    """True when removing every character of ``allowed`` from ``t`` leaves exactly ``rest``."""
+    return F.translate(t, allowed, "") == F.lit(rest)
+
+
 def decimal_comma(c) -> Column:
-    """Decimal-comma text to double; junk, empty text and 'nan' give null."""
+    """Decimal-comma text to double; junk, empty text and 'nan' give null.
+
+    Accepts exactly ``DECIMAL_PATTERN``: text made only of digits, signs and
+    points that parses as a number has no exponent, suffix or special name, so
+    the parse succeeds just for an optional sign and digits with at most one
+    point. Checking the characters avoids a regular expression per value.
+    """
     s = F.translate(strip_space(c), ",", ".")
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    return F.when(only_chars(s, DIGITS + "+-."), s.try_cast("double"))
 
 
 def flag(cond: Column) -> Column:
@@ -72,12 +86,16 @@ def several_times(c) -> Column:
 
 
 def clock_minutes(c) -> Column:
-    """'HH:MM' from 00:00 to 23:59 to minutes after midnight; anything else null."""
+    """'HH:MM' from 00:00 to 23:59 to minutes after midnight; anything else null.
+
+    Matches ``CLOCK_PATTERN`` without a regular expression: four or five
+    characters, all digits but one colon, and that colon third from the end.
+    """
     t = strip_space(c)
-    # regexp_extract gives '' when the text does not match, and '' casts to null.
-    hh = F.regexp_extract(t, CLOCK_PATTERN, 1).try_cast("int")
-    mm = F.regexp_extract(t, CLOCK_PATTERN, 2).try_cast("int")
-    return F.when((hh <= 23) & (mm <= 59), hh * 60 + mm)
+    shaped = F.length(t).isin(4, 5) & (F.substring(t, -3, 1) == ":") & only_chars(t, DIGITS, ":")
+    hh = F.substring_index(t, ":", 1).try_cast("int")
+    mm = F.substring(t, -2, 2).try_cast("int")
+    return F.when(shaped & (hh <= 23) & (mm <= 59), hh * 60 + mm)
 
 
 def hour_minutes(c) -> Column:

@@ -63,11 +63,16 @@ def latest_deliveries(raw: DataFrame) -> DataFrame:
     tuple of the remaining fields in delivery order, so a value beats a missing
     one. This is a hash-partitioned group-by on the record key; a key holds a
     handful of deliveries, so no group can grow with the data.
+
+    Repeated deliveries are rare, so a map-side partial aggregate would sort
+    every row without shrinking the shuffle. The records are therefore
+    partitioned by key first, and the group-by runs once on the reduce side.
     """
     others = [c for c in raw.columns if c not in ("indicativo", "fecha", "landed_at")]
     latest = F.max(F.struct(F.col("landed_at"), *[F.col(c) for c in others]))
     return (
-        raw.groupBy("indicativo", "fecha")
+        raw.repartition("indicativo", "fecha")
+        .groupBy("indicativo", "fecha")
         .agg(latest.alias("r"))
         .select("indicativo", "fecha", *[F.col(f"r.{c}").alias(c) for c in ["landed_at"] + others])
     )

@@ -55,3 +55,26 @@ def test_strict_date_fails_on_bad_text(spark):
 def test_canonical_province(spark):
     got = one(spark, ["ILLES BALEARS", "STA. CRUZ DE TENERIFE", "illes balears", "TOLEDO"], P.canonical_province)
     assert got == ["BALEARES", "SANTA CRUZ DE TENERIFE", "illes balears", "TOLEDO"]
+
+
+AWKWARD_TEXT = [
+    "1", "1.", ".5", "+.5", "-.5", "-0", "007", "1.2.3", "+", "-", ".", "", "+-1", "1-", "1e5", "1E5", "1d", "1f",
+    "NaN", "Infinity", "0x1p3", "1 2", "12,5", "١٢", "12:30", "1:05", "9:5", "123:45", "1::2", ":123", "24:00",
+    "23:59", "00:00", "12:3a", "1:234", "12:345", None,
+]
+
+
+def test_character_checks_accept_exactly_the_patterns(spark):
+    import re
+
+    df = spark.createDataFrame([(t,) for t in AWKWARD_TEXT], "t string")
+    rows = df.select("t", P.decimal_comma("t").alias("d"), P.clock_minutes("t").alias("m")).collect()
+    for r in rows:
+        s = None if r.t is None else r.t.strip().replace(",", ".")
+        want_d = float(s) if s is not None and re.fullmatch(P.DECIMAL_PATTERN[1:-1], s) else None
+        assert r.d == want_d, r
+        c = None if r.t is None else re.fullmatch(P.CLOCK_PATTERN[1:-1], r.t.strip())
+        want_m = None
+        if c and int(c.group(1)) <= 23 and int(c.group(2)) <= 59:
+            want_m = int(c.group(1)) * 60 + int(c.group(2))
+        assert r.m == want_m, r
