@@ -528,6 +528,41 @@ SERIES_VS_THRESHOLD_SQL = _over_labels(
     "SELECT 'global' AS grp, date, avg(tmax) AS mean_value, avg(tmax_threshold) AS mean_threshold "
     "FROM lab WHERE year <= 2021 GROUP BY date")
 
+# Provinces of the fused regional panel, and the panel columns curation leaves out.
+_REGION = "('ALBACETE', 'CUENCA', 'GUADALAJARA', 'TOLEDO', 'CIUDAD REAL')"
+_CURATION_DROPPED = ("precip_trace, precip_accumulated, pressure_max_minute, pressure_min_minute, "
+                     "pressure_max_multiple, pressure_min_multiple, rh_max, rh_min, rh_max_minute, rh_min_minute, "
+                     "rh_max_multiple, rh_min_multiple, gust_minute, tmax_minute, tmin_minute, tmax_multiple, "
+                     "tmin_multiple, sunshine, gust_dir, gust_dir_multiple")
+# Panel rows of the region's provinces in the years both the stations and the grid cover.
+_SCOPED = f"""
+, g AS ({COMBINE_GRID_SHARDS_SQL}),
+yrs AS (SELECT greatest((SELECT min(year) FROM p), (SELECT min(year(date)) FROM g)) AS lo,
+  least((SELECT max(year) FROM p), (SELECT max(year(date)) FROM g)) AS hi),
+scoped AS (SELECT p.* EXCLUDE ({_CURATION_DROPPED}) FROM p, yrs WHERE province IN {_REGION} AND year BETWEEN lo AND hi)
+"""
+SCOPE_REGION_SQL = _over_panel(_SCOPED + "SELECT * FROM scoped")
+# Cells the grid must supply in the region: null measures of observed rows plus missing spine days.
+IMPUTATION_LOAD_SQL = _over_panel(_SCOPED + f"""
+, slp AS ({SEA_LEVEL_PRESSURE_SQL}),
+obs AS (SELECT s.station_id, s.date, s.tmean, s.tmax, s.tmin, s.wind, s.gust, s.rh_mean, s.precip,
+  slp.mslp_mean, slp.mslp_max, slp.mslp_min FROM scoped s JOIN slp USING (station_id, date)),
+spine AS (SELECT st.station_id, CAST(d.day AS DATE) AS date
+  FROM (SELECT DISTINCT station_id FROM scoped) st
+  CROSS JOIN (SELECT unnest(generate_series(make_date(lo, 1, 1), make_date(hi, 12, 31), INTERVAL 1 DAY)) AS day
+    FROM yrs) d),
+n AS (SELECT count(*) AS spine_rows,
+  count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM obs WHERE obs.station_id = spine.station_id
+    AND obs.date = spine.date)) AS missing FROM spine),
+cells AS (UNPIVOT (SELECT """ + ", ".join(
+    f"count(*) FILTER (WHERE {m} IS NULL) AS {m}" for m in (
+        "tmean", "tmax", "tmin", "wind", "gust", "rh_mean", "precip", "mslp_mean", "mslp_max", "mslp_min")) + """
+  FROM obs) ON COLUMNS(*) INTO NAME measure VALUE null_cells)
+SELECT measure, null_cells::BIGINT AS null_cells, (null_cells + missing)::BIGINT AS to_fill,
+  100.0 * (null_cells + missing) / spine_rows AS pct
+FROM cells, n
+""")
+
 REFERENCE_SQL = {
     "clean_measures": CLEAN_MEASURES_SQL,
     "clean_precipitation": CLEAN_PRECIPITATION_SQL,
@@ -586,4 +621,6 @@ REFERENCE_SQL = {
     "station_null_ranks": STATION_NULL_RANKS_SQL,
     "seasonal_amplitude": SEASONAL_AMPLITUDE_SQL,
     "series_vs_threshold": SERIES_VS_THRESHOLD_SQL,
+    "scope_region": SCOPE_REGION_SQL,
+    "imputation_load": IMPUTATION_LOAD_SQL,
 }
