@@ -185,7 +185,9 @@ def fill_missing_values(observed: DataFrame, at_stations: DataFrame,
     joined = observed.join(g, ["station_id", "date"], "left")
     filled = {m: F.coalesce(F.col(m), F.col(f"_g_{m}")) for m in measures}
     n_filled = sum((F.col(m).isNull() & F.col(f"_g_{m}").isNotNull()).cast("int") for m in measures)
-    return joined.withColumns(filled).withColumn("n_filled", n_filled).drop(*[f"_g_{m}" for m in measures])
+    # Count before filling: afterwards a filled cell is no longer null.
+    counted = joined.withColumn("n_filled", n_filled)
+    return counted.withColumns(filled).drop(*[f"_g_{m}" for m in measures])
 
 
 def missing_days(spine: DataFrame, panel: DataFrame) -> DataFrame:

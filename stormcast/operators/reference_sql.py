@@ -563,6 +563,43 @@ SELECT measure, null_cells::BIGINT AS null_cells, (null_cells + missing)::BIGINT
 FROM cells, n
 """)
 
+# Grid measures at each located panel station's nearest grid point for every spine day the grid covers.
+_GRID_VARIABLES = ("'surface_pressure', 'maximum_surface_pressure', 'minimum_surface_pressure', '2m_temperature', "
+                   "'maximum_2m_temperature', 'minimum_2m_temperature', 'total_precipitation', '10m_wind_gust', "
+                   "'10m_u_component_of_wind', '10m_v_component_of_wind', '2m_dewpoint_temperature'")
+_AT_STATIONS = f"""
+, lk AS ({NEAREST_GRID_LOOKUP_SQL}),
+gd AS ({COMBINE_GRID_SHARDS_SQL}),
+inside AS (SELECT station_id, date, variable, value FROM lk
+  WHERE date BETWEEN (SELECT min(date) FROM gd) AND (SELECT max(date) FROM gd)),
+w AS (PIVOT inside ON variable IN ({_GRID_VARIABLES}) USING max(value) GROUP BY station_id, date),
+gat AS (SELECT station_id, date, "surface_pressure" AS mslp_mean, "maximum_surface_pressure" AS mslp_max,
+  "minimum_surface_pressure" AS mslp_min, "2m_temperature" AS tmean, "maximum_2m_temperature" AS tmax,
+  "minimum_2m_temperature" AS tmin, "total_precipitation" AS precip, "10m_wind_gust" AS gust,
+  sqrt("10m_u_component_of_wind" ^ 2 + "10m_v_component_of_wind" ^ 2) AS wind,
+  100 * (6.1094 * exp(17.625 * ("2m_dewpoint_temperature" - 273.15) / ("2m_dewpoint_temperature" - 273.15 + 243.04)))
+    / (6.1094 * exp(17.625 * ("2m_temperature" - 273.15) / ("2m_temperature" - 273.15 + 243.04))) AS rh_mean
+  FROM w)
+"""
+GRID_AT_STATIONS_SQL = f"""
+WITH inv AS ({INGEST_STATIONS_SQL}) {_AT_STATIONS}
+SELECT gat.station_id, gat.date, inv.name, inv.province, gat.* EXCLUDE (station_id, date)
+FROM gat LEFT JOIN inv USING (station_id)
+"""
+# Observed regional rows in grid units with each null measure taken from the grid; observed values win.
+_FILLED = ["mslp_mean", "mslp_max", "mslp_min", "tmean", "tmax", "tmin", "precip", "wind", "gust", "rh_mean"]
+FILL_MISSING_VALUES_SQL = _over_panel(_SCOPED + f"""
+, slp AS ({SEA_LEVEL_PRESSURE_SQL}) {_AT_STATIONS},
+obs AS (SELECT s.station_id, s.date, slp.mslp_mean * 100 AS mslp_mean, slp.mslp_max * 100 AS mslp_max,
+  slp.mslp_min * 100 AS mslp_min, s.tmean + 273.15 AS tmean, s.tmax + 273.15 AS tmax, s.tmin + 273.15 AS tmin,
+  s.precip / 1000 AS precip, s.wind, s.gust, s.rh_mean
+  FROM scoped s JOIN slp USING (station_id, date))
+SELECT obs.station_id, obs.date, """ + ", ".join(f"coalesce(obs.{m}, gat.{m}) AS {m}" for m in _FILLED) + """,
+  CAST(""" + " + ".join(f"CASE WHEN obs.{m} IS NULL AND gat.{m} IS NOT NULL THEN 1 ELSE 0 END" for m in _FILLED) + """
+  AS INTEGER) AS n_filled
+FROM obs LEFT JOIN gat USING (station_id, date)
+""")
+
 REFERENCE_SQL = {
     "clean_measures": CLEAN_MEASURES_SQL,
     "clean_precipitation": CLEAN_PRECIPITATION_SQL,
@@ -623,4 +660,6 @@ REFERENCE_SQL = {
     "series_vs_threshold": SERIES_VS_THRESHOLD_SQL,
     "scope_region": SCOPE_REGION_SQL,
     "imputation_load": IMPUTATION_LOAD_SQL,
+    "grid_at_stations": GRID_AT_STATIONS_SQL,
+    "fill_missing_values": FILL_MISSING_VALUES_SQL,
 }

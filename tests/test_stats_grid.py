@@ -113,3 +113,18 @@ def test_ecdf_matches_brute_force(spark):
         for v in set(vals):
             assert got[(source, v)] == pytest.approx(sum(x <= v for x in vals) / len(vals))
     assert len(got) == len(set(r[0] for r in kept)) + len(set(r[1] for r in kept if r[1] is not None))
+
+
+def test_fill_missing_values_counts_filled_cells(spark):
+    from datetime import date
+
+    measures = ["tmax", "precip"]
+    obs = spark.createDataFrame(
+        [("a", date(2020, 1, 1), 280.0, None), ("a", date(2020, 1, 2), None, None), ("b", date(2020, 1, 1), None, 0.5)],
+        "station_id string, date date, tmax double, precip double")
+    grid = spark.createDataFrame(
+        [("a", date(2020, 1, 1), 281.0, 0.0), ("a", date(2020, 1, 2), 279.0, None)],
+        "station_id string, date date, tmax double, precip double")
+    out = {(r.station_id, r.date.day): (r.tmax, r.precip, r.n_filled)
+           for r in G.fill_missing_values(obs, grid, measures).collect()}
+    assert out == {("a", 1): (280.0, 0.0, 1), ("a", 2): (279.0, None, 1), ("b", 1): (None, 0.5, 0)}
