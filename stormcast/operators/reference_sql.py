@@ -600,6 +600,39 @@ SELECT obs.station_id, obs.date, """ + ", ".join(f"coalesce(obs.{m}, gat.{m}) AS
 FROM obs LEFT JOIN gat USING (station_id, date)
 """)
 
+# The region's spine days without an observation, each built wholly from the grid, with the station's
+# earliest known attributes and the date's calendar parts.
+_REGION_MISSING = """
+, attrs AS (SELECT station_id, """ + ", ".join(
+    f"arg_min({a}, date) FILTER (WHERE {a} IS NOT NULL) AS {a}"
+    for a in ("name", "province", "altitude", "lat", "lon")) + """ FROM scoped GROUP BY station_id),
+rspine AS (SELECT st.station_id, CAST(d.day AS DATE) AS date FROM (SELECT DISTINCT station_id FROM scoped) st
+  CROSS JOIN (SELECT unnest(generate_series(make_date(lo, 1, 1), make_date(hi, 12, 31), INTERVAL 1 DAY)) AS day
+    FROM yrs) d),
+miss AS (SELECT * FROM rspine WHERE NOT EXISTS (
+  SELECT 1 FROM scoped s WHERE s.station_id = rspine.station_id AND s.date = rspine.date)),
+grid_rows AS (SELECT miss.date, miss.station_id, attrs.name, attrs.province, gat.tmean, gat.tmax, gat.tmin, gat.wind,
+  gat.gust, gat.rh_mean, gat.precip, year(miss.date) AS year, month(miss.date) AS month, day(miss.date) AS day,
+  dayofyear(miss.date) AS doy, attrs.altitude, attrs.lon, attrs.lat, gat.mslp_mean, gat.mslp_max, gat.mslp_min,
+  'grid' AS source
+  FROM miss LEFT JOIN gat USING (station_id, date) LEFT JOIN attrs USING (station_id))
+"""
+FILL_MISSING_DAYS_SQL = _over_panel(_SCOPED + _AT_STATIONS + _REGION_MISSING + "SELECT * FROM grid_rows")
+# The fused regional panel: observed rows in grid units with null measures filled, plus grid-built missing days.
+BUILD_REGIONAL_PANEL_SQL = _over_panel(_SCOPED + f"""
+, slp AS ({SEA_LEVEL_PRESSURE_SQL}) {_AT_STATIONS}, obs AS (
+  SELECT s.*, slp.mslp_mean * 100 AS mslp_mean, slp.mslp_max * 100 AS mslp_max, slp.mslp_min * 100 AS mslp_min
+  FROM (SELECT * REPLACE (tmean + 273.15 AS tmean, tmax + 273.15 AS tmax, tmin + 273.15 AS tmin,
+    precip / 1000 AS precip) FROM scoped) s JOIN slp USING (station_id, date))
+""" + _REGION_MISSING + """
+SELECT obs.date, obs.station_id, obs.name, obs.province, """ + ", ".join(
+    f"coalesce(obs.{m}, gat.{m}) AS {m}" for m in ("tmean", "tmax", "tmin", "wind", "gust", "rh_mean", "precip")) + """,
+  obs.year, obs.month, obs.day, obs.doy, obs.altitude, obs.lon, obs.lat, """ + ", ".join(
+    f"coalesce(obs.{m}, gat.{m}) AS {m}" for m in ("mslp_mean", "mslp_max", "mslp_min")) + """, 'station' AS source
+FROM obs LEFT JOIN gat USING (station_id, date)
+UNION ALL SELECT * FROM grid_rows
+""")
+
 REFERENCE_SQL = {
     "clean_measures": CLEAN_MEASURES_SQL,
     "clean_precipitation": CLEAN_PRECIPITATION_SQL,
@@ -662,4 +695,6 @@ REFERENCE_SQL = {
     "imputation_load": IMPUTATION_LOAD_SQL,
     "grid_at_stations": GRID_AT_STATIONS_SQL,
     "fill_missing_values": FILL_MISSING_VALUES_SQL,
+    "fill_missing_days": FILL_MISSING_DAYS_SQL,
+    "build_regional_panel": BUILD_REGIONAL_PANEL_SQL,
 }
