@@ -633,6 +633,32 @@ FROM obs LEFT JOIN gat USING (station_id, date)
 UNION ALL SELECT * FROM grid_rows
 """)
 
+# Grid minus station error per measure for observed regional rows, a complete-row flag and the rain split.
+SOURCE_ERRORS_SQL = _over_panel(_SCOPED + f"""
+, slp AS ({SEA_LEVEL_PRESSURE_SQL}) {_AT_STATIONS},
+obs AS (SELECT s.station_id, s.date, slp.mslp_mean * 100 AS mslp_mean, slp.mslp_max * 100 AS mslp_max,
+  slp.mslp_min * 100 AS mslp_min, s.tmean + 273.15 AS tmean, s.tmax + 273.15 AS tmax, s.tmin + 273.15 AS tmin,
+  s.precip / 1000 AS precip, s.wind, s.gust, s.rh_mean
+  FROM scoped s JOIN slp USING (station_id, date))
+SELECT obs.station_id, obs.date, """ + ", ".join(
+    f"gat.{m} - obs.{m} AS err_{m}, abs(gat.{m} - obs.{m}) AS abs_err_{m}" for m in _FILLED) + """,
+  coalesce(""" + " AND ".join(f"gat.{m} IS NOT NULL AND obs.{m} IS NOT NULL" for m in _FILLED) + """, false) AS complete,
+  CASE WHEN obs.precip = 0 THEN gat.precip - obs.precip END AS precip_err_dry,
+  CASE WHEN obs.precip > 0 THEN gat.precip - obs.precip END AS precip_err_wet
+FROM obs LEFT JOIN gat USING (station_id, date)
+""")
+# Rows and share per province of the national panel (selected stations from 1990 on) and the regional panel.
+RECORD_DISTRIBUTION_SQL = f"""
+WITH kept AS ({SELECT_STATIONS_SQL}),
+nat AS (SELECT province FROM ({CLEAN_PANEL_SQL}) p WHERE year >= 1990 AND station_id IN (SELECT station_id FROM kept)),
+reg AS ({BUILD_REGIONAL_PANEL_SQL}),
+rows AS (SELECT 'national' AS dataset, {_province('province')} AS value FROM nat
+  UNION ALL SELECT 'regional', province FROM reg)
+SELECT dataset, CAST(value AS VARCHAR) AS value, count(*) AS n_rows,
+  count(*) / sum(count(*)) OVER (PARTITION BY dataset) AS share
+FROM rows GROUP BY dataset, value
+"""
+
 REFERENCE_SQL = {
     "clean_measures": CLEAN_MEASURES_SQL,
     "clean_precipitation": CLEAN_PRECIPITATION_SQL,
@@ -697,4 +723,6 @@ REFERENCE_SQL = {
     "fill_missing_values": FILL_MISSING_VALUES_SQL,
     "fill_missing_days": FILL_MISSING_DAYS_SQL,
     "build_regional_panel": BUILD_REGIONAL_PANEL_SQL,
+    "source_errors": SOURCE_ERRORS_SQL,
+    "record_distribution": RECORD_DISTRIBUTION_SQL,
 }
