@@ -659,6 +659,25 @@ SELECT dataset, CAST(value AS VARCHAR) AS value, count(*) AS n_rows,
 FROM rows GROUP BY dataset, value
 """
 
+# Null count and share of every column of the clean panel ('national') and the regional panel.
+_REGIONAL_COLUMNS = ["date", "station_id", "name", "province", "tmean", "tmax", "tmin", "wind", "gust", "rh_mean",
+                     "precip", "year", "month", "day", "doy", "altitude", "lon", "lat", "mslp_mean", "mslp_max",
+                     "mslp_min", "source"]
+
+
+def _null_counts(dataset: str, source: str, columns: list[str]) -> str:
+    counts = ", ".join(f'count(*) FILTER (WHERE "{c}" IS NULL) AS "{c}"' for c in columns)
+    return (f"(SELECT '{dataset}' AS dataset, \"column\", null_count, null_count / nullif(n, 0) AS null_share "
+            f"FROM (UNPIVOT (SELECT count(*) AS n, {counts} FROM ({source})) ON COLUMNS(* EXCLUDE (n)) "
+            f"INTO NAME \"column\" VALUE null_count))")
+
+
+NULL_PROFILE_SQL = (
+    _null_counts("national", CLEAN_PANEL_SQL, ["station_id", "date"] + PANEL_VALUE_COLUMNS)
+    + " UNION ALL "
+    + _null_counts("regional", BUILD_REGIONAL_PANEL_SQL, _REGIONAL_COLUMNS)
+)
+
 REFERENCE_SQL = {
     "clean_measures": CLEAN_MEASURES_SQL,
     "clean_precipitation": CLEAN_PRECIPITATION_SQL,
@@ -725,4 +744,5 @@ REFERENCE_SQL = {
     "build_regional_panel": BUILD_REGIONAL_PANEL_SQL,
     "source_errors": SOURCE_ERRORS_SQL,
     "record_distribution": RECORD_DISTRIBUTION_SQL,
+    "null_profile": NULL_PROFILE_SQL,
 }
