@@ -678,6 +678,16 @@ NULL_PROFILE_SQL = (
     + _null_counts("regional", BUILD_REGIONAL_PANEL_SQL, _REGIONAL_COLUMNS)
 )
 
+# The national curated panel: selected stations' rows from 1990 on, canonical provinces and sea-level pressure.
+BUILD_NATIONAL_PANEL_SQL = f"""
+WITH kept AS ({SELECT_STATIONS_SQL}), p AS ({CLEAN_PANEL_SQL}), slp AS ({SEA_LEVEL_PRESSURE_SQL})
+SELECT p.date, p.station_id, p.name, {_province('p.province')} AS province, p.tmean, p.tmax, p.tmin, p.wind, p.gust,
+  p.rh_mean, p.precip, p.pressure_max, p.pressure_min, p.year, p.month, p.day, p.doy, p.altitude, p.lon, p.lat,
+  slp.pressure_mean, slp.mslp_mean, slp.mslp_max, slp.mslp_min
+FROM p JOIN slp USING (station_id, date)
+WHERE p.year >= 1990 AND p.station_id IN (SELECT station_id FROM kept)
+"""
+
 REFERENCE_SQL = {
     "clean_measures": CLEAN_MEASURES_SQL,
     "clean_precipitation": CLEAN_PRECIPITATION_SQL,
@@ -745,4 +755,5 @@ REFERENCE_SQL = {
     "source_errors": SOURCE_ERRORS_SQL,
     "record_distribution": RECORD_DISTRIBUTION_SQL,
     "null_profile": NULL_PROFILE_SQL,
+    "build_national_panel": BUILD_NATIONAL_PANEL_SQL,
 }
