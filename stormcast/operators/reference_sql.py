@@ -688,6 +688,17 @@ FROM p JOIN slp USING (station_id, date)
 WHERE p.year >= 1990 AND p.station_id IN (SELECT station_id FROM kept)
 """
 
+# Empirical CDF of regional precipitation (metres), station beside grid, over rows with a station value.
+ECDF_SQL = _over_panel(_SCOPED + f"""
+{_AT_STATIONS},
+obs AS (SELECT station_id, date, precip / 1000 AS precip FROM scoped WHERE precip IS NOT NULL),
+v AS (SELECT 'station' AS source, obs.precip AS value FROM obs
+  UNION ALL SELECT 'grid', gat.precip FROM obs LEFT JOIN gat USING (station_id, date)),
+c AS (SELECT source, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY source, value)
+SELECT source, value, sum(n) OVER (PARTITION BY source ORDER BY value) / sum(n) OVER (PARTITION BY source) AS cdf
+FROM c
+""")
+
 REFERENCE_SQL = {
     "clean_measures": CLEAN_MEASURES_SQL,
     "clean_precipitation": CLEAN_PRECIPITATION_SQL,
@@ -756,4 +767,5 @@ REFERENCE_SQL = {
     "record_distribution": RECORD_DISTRIBUTION_SQL,
     "null_profile": NULL_PROFILE_SQL,
     "build_national_panel": BUILD_NATIONAL_PANEL_SQL,
+    "ecdf": ECDF_SQL,
 }
