@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormcast.session import output_dir
 
@@ -19,3 +20,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """The rows that meet a condition on costly computed columns.
+
+    Spark moves a plain filter below the projections that made those columns, and
+    there writes their expressions out for every mention. It leaves a generator in place.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct("*")))))
