@@ -51,26 +51,15 @@ def pieces(text: str) -> list[str]:
     return [text[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
-def _byte_of_character() -> dict[str, int]:
-    """The printable character that stands for each byte in byte-level vocabularies, inverted."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(plain)]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class ChunkCodec(dict):
     """``piece -> (ids, bytes decoded from those ids)``, each worked out once per worker while the cache has room."""
 
     def __init__(self, path: str):
         super().__init__()
         self.encoder = encoder(path)
-        of = _byte_of_character()
-        special = self.encoder.tokenizer.get_added_tokens_decoder()
-        vocabulary = self.encoder.tokenizer.get_vocab(with_added_tokens=True)
-        self.spelled = {i: t.encode() if i in special else bytes(of[c] for c in t) for t, i in vocabulary.items()}
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.spelled.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return b"".join(map(self.encoder.spelled.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
     def __missing__(self, piece: str) -> tuple[bytes, bytes]:
         if len(self) >= CHUNK_CACHE_ENTRIES:

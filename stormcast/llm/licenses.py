@@ -81,7 +81,7 @@ def fit(docs: DataFrame) -> PipelineModel:
     runs = runs.withColumn("start", F.explode(F.expr("sequence(1, size(words) - length + 1)")))
     known = runs.select("family", F.slice("words", F.col("start"), F.col("length")).alias("words"))
     ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNKNOWN_DOCUMENTS)
-    others = written(paragraphs(docs.join(ids.distinct(), "doc_id", "left_semi")).select("words"), "other-lines")
+    others = written(paragraphs(docs.join(F.broadcast(ids.distinct()), "doc_id", "left_semi")).select("words"), "other-lines")
     others = where_computed(others.withColumn("pairs", _pairs("words")).withColumn("coverage", _coverage()), F.col("coverage") < 0.5)
     rows = written(known.unionByName(others.select(F.lit(UNKNOWN).alias("family"), "words")), "licence-lines")
     steps = [

@@ -1,4 +1,4 @@
-"""Byte-level BPE ids of whole texts, equal to the tokenizers library's, with words encoded once per worker."""
+"""Byte-level BPE ids of whole texts, equal to the tokenizers library's."""
 
 from __future__ import annotations
 
@@ -7,15 +7,16 @@ from functools import cache
 
 import numpy as np
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-WORD_CACHE_ENTRIES = 400_000
 
 #: The split pattern of byte-level BPE vocabularies of this family.
-WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Characters outside these long-settled blocks may be classed differently by two Unicode versions.
-UNSETTLED = regex.compile(r"[^\x00-\u052f\u2010-\u2060\u20ac\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]")
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters outside these long-settled blocks may be classed differently by two Unicode versions,
+#: and very long runs of white space exceed what one library's pattern search allows.
+UNSETTLED = regex.compile(r"\s{10000}|[^\x00-\u052f\u2010-\u2060\u20ac\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]")
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -23,38 +24,40 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-class WordIds(dict):
-    """Ids of each word as little-endian unsigned 32-bit bytes; emptied when full, so its memory is bounded."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORD_CACHE_ENTRIES:
-            self.clear()
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
+def _byte_of_character() -> dict[str, int]:
+    """The printable character that stands for each byte in byte-level vocabularies, inverted."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in set(plain)]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 class Encoder:
-    """Encodes texts with one vocabulary file. Use :func:`encoder` to share one per worker."""
+    """Encodes texts with one vocabulary file. Use :func:`encoder` to share one per worker.
+
+    Ordinary texts go through tiktoken, several times as fast, with the ranks taken
+    from the same file; texts that the two libraries might split differently do not.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = WordIds(self.tokenizer)
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.specials = [t.content for t in special.values()]
+        of = _byte_of_character()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.spelled = {i: t.encode() if i in special else bytes(of[c] for c in t) for t, i in vocabulary.items()}
+        ranks = {spelled: i for i, spelled in self.spelled.items() if i not in special}
+        self.fast = tiktoken.Encoding("ordinary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def is_plain(self, text: str) -> bool:
-        """Whether the text splits into words that can be encoded one by one."""
-        return not any(s in text for s in self.specials) and (text.isascii() or not UNSETTLED.search(text))
+        """Whether both libraries give this text the same ids."""
+        return not any(s in text for s in self.specials) and not UNSETTLED.search(text)
 
     def encode(self, text: str) -> bytes:
         """The whole text's ids as little-endian unsigned 32-bit integers."""
         if self.is_plain(text):
-            return b"".join(map(self.words.__getitem__, WORDS.findall(text)))
+            return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 

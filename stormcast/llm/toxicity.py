@@ -149,7 +149,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    sample = written(docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id"), "toxicity-sample")
+    sample = written(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
     sentences = sample.select(F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence"), "toxic")
     words = sentences.select(F.explode(F.array_distinct(F.split(F.regexp_replace("sentence", r"[^\p{L}\s]", ""), r"\s+"))).alias("word"), "toxic")
     counts = (
