@@ -208,6 +208,8 @@ def student_t_quantile(p: float, df: float) -> float:
     return 0.5 * (lo + hi)
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is 0 or null."""
-    return F.try_divide(num, den)
+def in_days(first_day: str | None, last_day: str | None) -> Column:
+    """Whether ``date`` lies between two days, both included; a bound of None is open."""
+    after = F.lit(True) if first_day is None else F.col("date") >= F.lit(first_day).cast("date")
+    before = F.lit(True) if last_day is None else F.col("date") <= F.lit(last_day).cast("date")
+    return after & before

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormcast.functions.stats import student_t_quantile
+from stormcast.functions.stats import in_days, student_t_quantile
 from stormcast.operators.labeling import exceeds
 from stormcast.operators.series import by_station, TARGET_VARIABLES, HORIZONS, extreme_episodes, split_of
 
@@ -180,29 +180,33 @@ def target_prevalence(strict: DataFrame, group_col: str | None = None, groups: l
         F.avg("s.t").alias("prevalence"), F.count("s.t").alias("n"))
 
 
-def series_vs_threshold(labelled: DataFrame, measure: str, first_day: str, last_day: str,
+def series_vs_threshold(labelled: DataFrame, measure: str, first_day: str | None = None, last_day: str | None = None,
                         splits: tuple[str, ...] = ("train", "val"), group_col: str | None = None,
                         groups: list[str] | None = None) -> DataFrame:
     g = with_group(labelled, group_col, groups)
-    in_range = g.filter(F.col("date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    in_range = g.filter(in_days(first_day, last_day)
                         & split_of(F.col("year")).isin(list(splits)))
     return in_range.groupBy("grp", "date").agg(
         F.avg(F.col(measure)).alias("mean_value"), F.avg(F.col(f"{measure}_threshold")).alias("mean_threshold"))
 
 
-def exceedance_rate(labelled: DataFrame, measure: str, first_day: str, last_day: str,
+def exceedance_rate(labelled: DataFrame, measure: str, first_day: str | None = None, last_day: str | None = None,
                     group_col: str | None = None, groups: list[str] | None = None) -> DataFrame:
     g = with_group(labelled, group_col, groups)
-    train = g.filter(F.col("date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    train = g.filter(in_days(first_day, last_day)
                      & (split_of(F.col("year")) == "train"))
     beyond = F.coalesce(exceeds(F.col(measure), F.col(f"{measure}_threshold"), measure), F.lit(False)).cast("double")
     return train.groupBy("grp").agg(F.avg(beyond).alias("rate"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def lag_products(series: DataFrame, value: str = "value", max_lag: int = MAX_LAG) -> DataFrame:
-    """Per station: n, and Σ(x_t − m)(x_{t+k} − m) for k = 0..max_lag over rows in date order."""
+    """Per station: n, and Σ(x_t − m)(x_{t+k} − m) for k = 0..max_lag over rows in date order.
+
+    A constant series differs from its mean by 0 exactly, not by rounding error.
+    """
     w_all = Window.partitionBy("station_id")
-    centred = series.withColumn("_d", F.col(value) - F.avg(value).over(w_all))
+    constant = F.min(value).over(w_all) == F.max(value).over(w_all)
+    centred = series.withColumn("_d", F.when(constant, F.lit(0.0)).otherwise(F.col(value) - F.avg(value).over(w_all)))
     prods = [F.col("_d") * F.lead("_d", k).over(by_station()) for k in range(max_lag + 1)]
     rows = centred.select("station_id", "grp", *[p.alias(f"_p{k}") for k, p in enumerate(prods)])
     return rows.groupBy("station_id", "grp").agg(
@@ -274,7 +278,3 @@ def partial_autocorrelation(series: DataFrame, group_col: str | None = None, gro
     per = per.withColumn("half_width", F.when(F.col("pacf").isNotNull(), Z95 / F.sqrt(F.col("n"))))
     return per.groupBy("grp", F.col("lag").cast("int").alias("lag")).agg(
         F.avg("pacf").alias("pacf"), F.avg("half_width").alias("half_width"), F.count("pacf").alias("n_stations"))
-
-
-def station_group(labelled: DataFrame, group_col: str | None) -> Column:
-    return F.lit("global") if group_col is None else F.col(group_col).cast("string")

@@ -38,8 +38,9 @@ def describe_columns(df: DataFrame, numeric: list[str] | None = None, flags: lis
         num_counts = counts.filter(F.col("column").isin(numeric))
         moments = moments_from_counts(num_counts, ["column"])
         qs = quantiles_from_counts(num_counts, ["column"], {"q25": 0.25, "q50": 0.5, "q75": 0.75}).drop("n")
-        num = moments.join(qs, "column", "left").select(
-            "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max",
+        all_numeric = df.sparkSession.createDataFrame([(c,) for c in numeric], "column string")
+        num = all_numeric.join(moments, "column", "left").join(qs, "column", "left").select(
+            "column", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max",
             F.lit(None).cast("bigint").alias("n_distinct"), F.lit(None).cast("string").alias("top"),
             F.lit(None).cast("bigint").alias("freq"))
         parts.append(num)

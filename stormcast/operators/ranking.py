@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormcast.functions.stats import global_positions
+from stormcast.functions.stats import global_positions, in_days
 
 
 def sample_stations(panel: DataFrame, n: int = 4, seed: int = 42) -> DataFrame:
@@ -15,12 +15,11 @@ def sample_stations(panel: DataFrame, n: int = 4, seed: int = 42) -> DataFrame:
     return panel.join(chosen, "station_id", "left_semi")
 
 
-def station_slice(panel: DataFrame, station_id: str, first_day: str, last_day: str, columns: list[str]) -> DataFrame:
-    """One station's rows between two days (inclusive), with the chosen columns."""
-    return panel.filter(
-        (F.col("station_id") == station_id)
-        & F.col("date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
-    ).select("station_id", "date", *columns)
+def station_slice(panel: DataFrame, station_id: str, columns: list[str],
+                  first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """One station's rows with the chosen columns, between two days (inclusive) if they are given."""
+    rows = panel.filter((F.col("station_id") == station_id) & in_days(first_day, last_day))
+    return rows.select("station_id", "date", *columns)
 
 
 def station_percentiles(stations: DataFrame, sort_col: str) -> DataFrame:

@@ -23,14 +23,13 @@ from stormcast.operators import ranking as R
 from stormcast.operators import series as S
 from stormcast.operators import spatial as SP
 from stormcast.operators.stations import province_spellings
+from stormcast.plans import experiments as EX
 from stormcast.plans import features as FT
 from stormcast.plans import reports as RP
 from stormcast.plans.pipelines import Pipeline
 from stormcast.session import output_dir
 from stormcast.sources import files as FS
 
-WHOLE_RANGE = ("1900-01-01", "2100-12-31")
-
 
 def _key(df: DataFrame, *cols: str) -> DataFrame:
     return df.select("station_id", "date", *cols)
@@ -119,7 +118,10 @@ def parquet_roundtrip(spark, data_dir):
 # Thresholds and labels ----------------------------------------------------
 
 def daily_thresholds(spark, data_dir):
-    return Pipeline(spark, data_dir).thresholds
+    """Calendar-day thresholds; those over each station's whole history are written beside them as a stage table."""
+    pipe = Pipeline(spark, data_dir)
+    L.global_thresholds(pipe.panel).write.parquet(output_dir(spark, "global_thresholds"))
+    return pipe.thresholds
 
 
 def approx_daily_thresholds(spark, data_dir):
@@ -233,7 +235,7 @@ def sample_stations(spark, data_dir):
 def station_slice(spark, data_dir):
     panel = Pipeline(spark, data_dir).panel
     first = panel.agg(F.min("station_id").alias("s")).first()["s"]
-    return R.station_slice(panel, first, *WHOLE_RANGE, ["tmax", "tmin", "precip"])
+    return R.station_slice(panel, first, ["tmax", "tmin", "precip"])
 
 
 # Grid ---------------------------------------------------------------------
@@ -335,7 +337,9 @@ def describe_columns(spark, data_dir):
 
 
 def box_stats(spark, data_dir):
-    stats, _ = D.box_stats(Pipeline(spark, data_dir).panel)
+    """Box-plot statistics; the outlier rows are written as a stage table."""
+    stats, outliers = D.box_stats(Pipeline(spark, data_dir).panel)
+    outliers.write.parquet(output_dir(spark, "outliers"))
     return stats
 
 
@@ -393,11 +397,11 @@ def target_prevalence(spark, data_dir):
 
 
 def series_vs_threshold(spark, data_dir):
-    return CM.series_vs_threshold(Pipeline(spark, data_dir).labelled, "tmax", *WHOLE_RANGE)
+    return CM.series_vs_threshold(Pipeline(spark, data_dir).labelled, "tmax")
 
 
 def exceedance_rate(spark, data_dir):
-    return CM.exceedance_rate(Pipeline(spark, data_dir).labelled, "tmax", *WHOLE_RANGE)
+    return CM.exceedance_rate(Pipeline(spark, data_dir).labelled, "tmax")
 
 
 def _regular_tmax(pipe: Pipeline) -> DataFrame:
@@ -593,7 +597,7 @@ def naive_bayes(spark, data_dir):
 
 
 def logistic_regression(spark, data_dir):
-    return RP.model_scores(Pipeline(spark, data_dir).features, "LogReg", {"C": 0.01, "max_iter": 200})
+    return RP.model_scores(Pipeline(spark, data_dir).features, "LogReg", {"C": 0.01, "max_iter": 4000})
 
 
 def decision_tree(spark, data_dir):
@@ -602,7 +606,8 @@ def decision_tree(spark, data_dir):
 
 
 def boosted_trees(spark, data_dir):
-    return RP.model_scores(Pipeline(spark, data_dir).features, "LGBM", RP.QUICK_BOOSTING)
+    return RP.model_scores(Pipeline(spark, data_dir).features, "LGBM",
+                           {"n_estimators": 800, "learning_rate": 0.1, "max_depth": 5, "subsample": 1.0, "colsample": "all"})
 
 
 def random_search(spark, data_dir):
@@ -613,13 +618,13 @@ def run_experiment(spark, data_dir):
     return RP.single_experiment(Pipeline(spark, data_dir).features)
 
 
-def experiment_grid(spark, data_dir):
-    return RP.quick_grid(Pipeline(spark, data_dir).features, "minimal", data_dir)[0]
+def experiment_grid(spark, data_dir, view="curated"):
+    """Every variable, horizon and model family with its full search: a long cluster job."""
+    return EX.experiment_grid(Pipeline(spark, data_dir).features, view)[0]
 
 
 def experiment_store(spark, data_dir):
-    p = Pipeline(spark, data_dir)
-    results, preds = RP.quick_grid(p.features, "minimal", data_dir)
+    results, preds = EX.experiment_grid(Pipeline(spark, data_dir).features, "curated")
     return FS.experiment_store(results, preds, output_dir(spark, "experiments"))
 
 
@@ -628,18 +633,15 @@ def model_store(spark, data_dir):
 
 
 def model_leaderboard(spark, data_dir):
-    results, _ = RP.quick_grid(Pipeline(spark, data_dir).features, "minimal", data_dir)
-    return RP.model_leaderboard(results)
+    return RP.model_leaderboard(experiment_grid(spark, data_dir))
 
 
 def view_delta(spark, data_dir):
-    f = Pipeline(spark, data_dir).features
-    return RP.view_delta(RP.quick_grid(f, "curated", data_dir)[0], RP.quick_grid(f, "minimal", data_dir)[0])
+    return RP.view_delta(experiment_grid(spark, data_dir), experiment_grid(spark, data_dir, "minimal"))
 
 
 def model_score_range(spark, data_dir):
-    f = Pipeline(spark, data_dir).features
-    return RP.model_score_range([RP.quick_grid(f, "curated", data_dir)[0], RP.quick_grid(f, "minimal", data_dir)[0]])
+    return RP.model_score_range([experiment_grid(spark, data_dir, view) for view in ("curated", "minimal")])
 
 
 def top_coefficients(spark, data_dir):

@@ -45,13 +45,12 @@ class Pipeline(Inputs):
         return self._memo("climate", lambda: SP.climate_class(
             self.stations, self.table("climate_raster"), self.table("climate_legend")))
 
-    def year_bounds(self) -> tuple[int, int, int, int]:
-        """(first and last year of the panel, first and last year of the grid): two one-row aggregates."""
-        if "bounds" not in self._cache:
+    def panel_years(self) -> tuple[int, int]:
+        """First and last year of the panel, from a one-row aggregate."""
+        if "panel_years" not in self._cache:
             p = self.panel.agg(F.min("year").alias("a"), F.max("year").alias("b")).first()
-            g = self.grid.agg(F.min(F.year("date")).alias("a"), F.max(F.year("date")).alias("b")).first()
-            self._cache["bounds"] = (p["a"], p["b"], g["a"], g["b"])
-        return self._cache["bounds"]
+            self._cache["panel_years"] = (p["a"], p["b"])
+        return self._cache["panel_years"]
 
     def grid_days(self) -> tuple:
         if "grid_days" not in self._cache:
@@ -60,8 +59,9 @@ class Pipeline(Inputs):
         return self._cache["grid_days"]
 
     def region_years(self) -> tuple[int, int]:
-        pa, pb, ga, gb = self.year_bounds()
-        return max(pa, ga), min(pb, gb)
+        first, last = self.panel_years()
+        grid_first, grid_last = self.grid_days()
+        return max(first, grid_first.year), min(last, grid_last.year)
 
     @property
     def national(self) -> DataFrame:
@@ -118,8 +118,8 @@ class Pipeline(Inputs):
     @property
     def all_spine(self) -> DataFrame:
         def build():
-            pa, pb, _, _ = self.year_bounds()
-            return G.calendar_spine(self.panel, f"{pa}-01-01", f"{pb}-12-31")
+            first, last = self.panel_years()
+            return G.calendar_spine(self.panel, f"{first}-01-01", f"{last}-12-31")
         return self._memo("all_spine", build)
 
     @property

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 
-from pyspark.errors import AnalysisException
-
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,16 +14,9 @@ from stormcast.operators import series as S
 from stormcast.operators.models import MODEL_ORDER, build_model
 from stormcast.operators.preprocessing import (CATEGORY_COLUMNS, SEASONAL_MEASURES, STATIC_COLUMNS, MedianImputer,
                                                MinMaxScaler, OneHotEncoder, SeasonalScaler)
-from stormcast.plans.experiments import Prepared, Preprocessor, experiment_grid, run_experiment
+from stormcast.plans.experiments import Prepared, Preprocessor, run_experiment
 from stormcast.plans.features import CURATED, KEYS, experiment_frame
-from stormcast.session import checkpoint_root
-
-# Settings for experiments run as quick reports: no search (each family's first
-# grid point), short boosting and solver runs, since the full search fits every
-# model a dozen times per experiment.
-QUICK_DRAWS = 0
-QUICK_BOOSTING = {"n_estimators": 20, "learning_rate": 0.1, "max_depth": 5, "subsample": 1.0, "colsample": "all"}
-QUICK_OVERRIDES = {"LGBM": {"n_estimators": 20}, "LogReg": {"max_iter": 200}}
+
 REPORT_EXPERIMENT = ("tmax", 3)
 
 
@@ -176,34 +166,10 @@ def random_search(features: DataFrame, draws: int = 10) -> DataFrame:
 
 def single_experiment(features: DataFrame) -> DataFrame:
     v, n = REPORT_EXPERIMENT
-    row, _, _, _ = run_experiment(features, v, n, "NaiveBayes", "curated", draws=QUICK_DRAWS)
+    row, _, _, _ = run_experiment(features, v, n, "NaiveBayes", "curated")
     return features.sparkSession.createDataFrame([row])
 
 
-def quick_grid(features: DataFrame, view: str, store_key: str | None = None):
-    """The experiment grid of a view with quick settings, kept in the experiment store.
-
-    With ``store_key`` (for example the input folder), results and test
-    predictions are written once under the checkpoint folder and later reports
-    on the same input read them back instead of refitting every model.
-    """
-    spark = features.sparkSession
-    path = None
-    if store_key is not None:
-        digest = hashlib.sha1(store_key.encode()).hexdigest()[:16]
-        path = f"{checkpoint_root(spark).rstrip('/')}/stormcast/experiment_store/{digest}/{view}"
-        try:
-            return spark.read.parquet(f"{path}/results"), spark.read.parquet(f"{path}/predictions")
-        except AnalysisException:
-            pass
-    results, preds = experiment_grid(features, view, draws=QUICK_DRAWS, overrides=QUICK_OVERRIDES)
-    if path is None:
-        return results, preds
-    preds.write.mode("overwrite").parquet(f"{path}/predictions")
-    results.write.mode("overwrite").parquet(f"{path}/results")
-    return spark.read.parquet(f"{path}/results"), spark.read.parquet(f"{path}/predictions")
-
-
 def model_leaderboard(results: DataFrame, metric: str = "test_average_precision") -> DataFrame:
     order = F.array_position(F.array(*[F.lit(m) for m in MODEL_ORDER]), F.col("model_name"))
     w = Window.partitionBy("variable", "horizon").orderBy(F.desc_nulls_last(metric), order)
@@ -245,8 +211,7 @@ def top_coefficients(features: DataFrame, top: int = 10) -> DataFrame:
     spark = features.sparkSession
     tables = []
     for view in ("curated", "minimal"):
-        _, _, model, prep = run_experiment(features, v, n, "LogReg", view, draws=QUICK_DRAWS,
-                                           overrides=QUICK_OVERRIDES["LogReg"])
+        _, _, model, prep = run_experiment(features, v, n, "LogReg", view)
         coefs = model.model.coefficients.toArray().tolist()
         rows = [(f, float(c)) for f, c in zip(prep.features, coefs)]
         df = spark.createDataFrame(rows, f"feature string, coef_{view} double")
@@ -261,8 +226,7 @@ def feature_importance(features: DataFrame) -> DataFrame:
     spark = features.sparkSession
     tables = []
     for view in ("curated", "minimal"):
-        _, _, model, prep = run_experiment(features, v, n, "LGBM", view, draws=QUICK_DRAWS,
-                                           overrides=QUICK_OVERRIDES["LGBM"])
+        _, _, model, prep = run_experiment(features, v, n, "LGBM", view)
         imp = model.model.featureImportances.toArray().tolist()
         tables.append(spark.createDataFrame([(f, float(x)) for f, x in zip(prep.features, imp)],
                                             f"feature string, importance_{view} double"))
@@ -272,8 +236,7 @@ def feature_importance(features: DataFrame) -> DataFrame:
 def model_store(features: DataFrame, path: str) -> DataFrame:
     """Save a refitted logistic model with its preprocessing and cutoff, reload it and score the test rows."""
     v, n = REPORT_EXPERIMENT
-    row, preds, model, prep = run_experiment(features, v, n, "LogReg", "curated", draws=QUICK_DRAWS,
-                                             overrides=QUICK_OVERRIDES["LogReg"])
+    row, preds, model, prep = run_experiment(features, v, n, "LogReg", "curated")
     spark = features.sparkSession
     model.model.save(f"{path}/model")
     meta = {"variable": v, "horizon": n, "features": prep.features, "cutoff": row["cutoff"],

@@ -10,39 +10,25 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stormcast.operators.cleaning import KEY, clean_observations
 
-# Length of the download chunks, in days, counted from the first day of the history.
-CHUNK_DAYS = 15
-
 
 def read_store(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def incremental_append(spark: SparkSession, raw: DataFrame, stations: DataFrame, store: str,
-                       by_chunk: bool = False, history_start: str = "1990-01-01") -> DataFrame:
-    """Append the cleaned records whose key is not stored yet; return the stored panel.
-
-    With ``by_chunk`` a whole 15-day chunk is skipped when its first day is
-    already stored for any station, the coarser rule of the original download
-    loop; by default the check is per (station_id, date).
-    """
+def incremental_append(spark: SparkSession, raw: DataFrame, stations: DataFrame, store: str) -> DataFrame:
+    """Append the cleaned records whose (station_id, date) is not stored yet; return the stored panel."""
     cleaned = clean_observations(raw, stations)
     stored = read_store(spark, store, cleaned.schema)
     new = cleaned
     if stored is not None:
-        if by_chunk:
-            chunk = F.floor(F.datediff(F.col("date"), F.lit(history_start).cast("date")) / CHUNK_DAYS)
-            first_days = F.date_add(F.lit(history_start).cast("date"), (chunk * CHUNK_DAYS).cast("int"))
-            done = stored.select(F.col("date").alias("_first")).distinct()
-            new = cleaned.withColumn("_first", first_days).join(done, "_first", "left_anti").drop("_first")
-        else:
-            new = cleaned.join(stored.select(*KEY), KEY, "left_anti")
+        new = cleaned.join(stored.select(*KEY), KEY, "left_anti")
     new.sortWithinPartitions("year").write.mode("append").partitionBy("year").parquet(store)
     return spark.read.schema(cleaned.schema).parquet(store).select(*cleaned.columns)
