@@ -30,18 +30,29 @@ LEAST_INSTANCES = 5
 MOST_PATTERNS = 500
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that works ``value`` out once and uses it as ``name`` in ``body``."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
 def _located(text: str, pattern: str) -> Column:
-    """Start, end and text of each match, in code points, from the lengths of matches and of what lies between them."""
+    """Start, end and text of each match, in code points, from the lengths of matches and of what lies between them.
+
+    Lengths are summed within runs of 256 matches and over the runs before, so that a
+    text full of numbers takes little more than linear time.
+    """
     quoted = "r'" + pattern + "'"
+    matches = f"""filter(zip_with(regexp_extract_all({text}, {quoted}, 0), split({text}, {quoted}, -1),
+        (x, gap) -> struct(x, length(gap) + length(x) as step)), m -> m.x is not null)"""
+    runs = "transform(sequence(0, int(size(m) div 256)), j -> aggregate(slice(m, j * 256 + 1, 256), 0, (a, e) -> a + e.step))"
+    before = "transform(runs, (r, j) -> aggregate(slice(runs, 1, j), 0, (a, b) -> a + b))"
+    ends = """transform(m, (e, i) -> struct(e.x as x, before[int(i div 256)]
+        + aggregate(slice(m, int(i div 256) * 256 + 1, i % 256 + 1), 0, (a, f) -> a + f.step) as end))"""
+    spans = f"transform({ends}, e -> struct(e.end - length(e.x) as start, e.end as end, e.x as x))"
+    runs = runs.replace("j * 256", "int(j) * 256")
+    found = _let("m", matches, _let("runs", runs, _let("before", before, spans)))
     return F.expr(
-        f"""case when {text} rlike {quoted} then aggregate(
-            zip_with(regexp_extract_all({text}, {quoted}, 0), slice(split({text}, {quoted}, -1), 1,
-                     size(split({text}, {quoted}, -1)) - 1), (x, gap) -> struct(x, length(gap) as gap)),
-            cast(array() as array<struct<start: int, end: int, x: string>>),
-            (found, m) -> concat(found, array(struct(
-                coalesce(try_element_at(found, -1).end, 0) + m.gap as start,
-                coalesce(try_element_at(found, -1).end, 0) + m.gap + length(m.x) as end, m.x as x))))
-        else cast(array() as array<struct<start: int, end: int, x: string>>) end"""
+        f"case when {text} rlike {quoted} then {found} else cast(array() as array<struct<start: int, end: int, x: string>>) end"
     )
 
 
@@ -58,8 +69,9 @@ def _with_base(docs: DataFrame) -> DataFrame:
             s -> struct(s.start as start, s.start + length(s.x) as end, s.x as x, s.lead as lead)))"""
     )
     docs = docs.withColumn("named", tokens)
-    known = " or ".join(f"exists({kind}, b -> b.start < s.end and b.end > s.start)" for kind in PATTERNS)
-    return docs.withColumn("named", F.expr(f"transform(named, s -> struct(s.start, s.end, s.x, s.lead, ({known}) as known))"))
+    known = "exists(base, b -> b.start < s.end and b.end > s.start)"
+    flagged = f"transform(named, s -> struct(s.start, s.end, s.x, s.lead, {known} as known))"
+    return docs.withColumn("named", F.expr(_let("base", f"concat({', '.join(PATTERNS)})", flagged)))
 
 
 def learn_contexts(found: DataFrame) -> list[str]:
