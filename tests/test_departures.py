@@ -52,10 +52,13 @@ def test_a_missing_store_is_empty_and_other_errors_are_raised(spark, tmp_path):
 
 
 def test_scalers_are_fitted_on_imputed_rows(spark):
-    """Altitudes 0, 10 and a null: the median 5 joins them before the range is taken, and scales to a half."""
+    """Altitudes 0, 10 and a null: the null becomes the median 5, the middle of the range from -1 to 1.
+
+    Station C has no tmax of its own, so only imputed rows give it a scale.
+    """
     train = spark.createDataFrame([("A", _days(1)[0], 2001, 1, 0.0, 1.0), ("B", _days(1)[0], 2001, 1, 10.0, 2.0), ("C", _days(1)[0], 2001, 1, None, None)],
                                   "station_id string, date date, year int, month int, altitude double, tmax double")
     prep = Preprocessor("LogReg", ["altitude", "tmax"]).fit(train)
     out = {r["station_id"]: r for r in prep.transform(train).collect()}
-    assert [out[s]["altitude"] for s in "ABC"] == [0.0, 1.0, 0.5]
+    assert [out[s]["altitude"] for s in "ABC"] == [-1.0, 1.0, 0.0]
     assert out["C"]["tmax"] is not None
