@@ -278,3 +278,32 @@ def partial_autocorrelation(series: DataFrame, group_col: str | None = None, gro
     per = per.withColumn("half_width", F.when(F.col("pacf").isNotNull(), Z95 / F.sqrt(F.col("n"))))
     return per.groupBy("grp", F.col("lag").cast("int").alias("lag")).agg(
         F.avg("pacf").alias("pacf"), F.avg("half_width").alias("half_width"), F.count("pacf").alias("n_stations"))
+
+
+def temperature_waves(panel: DataFrame, first_year: int = 1971, last_year: int = 2000) -> DataFrame:
+    """Runs of days on which at least a tenth of the stations pass their own seasonal limit.
+
+    A station's heat limit is the p95 of its July and August tmax in the baseline
+    years, its cold limit the p05 of its January and February tmin. A wave's peak is
+    the highest tmax, or lowest tmin, among the stations beyond their limit.
+    """
+    base = panel.where(F.col("year").between(first_year, last_year))
+    limits = base.groupBy("station_id").agg(
+        F.percentile(F.when(F.col("month").isin(7, 8), F.col("tmax")), F.lit(0.95)).alias("heat"),
+        F.percentile(F.when(F.col("month").isin(1, 2), F.col("tmin")), F.lit(0.05)).alias("cold"))
+    beyond = panel.join(limits, "station_id").select("station_id", "date", F.explode(F.array(
+        F.struct(F.lit("heat").alias("kind"), F.when(F.col("tmax") > F.col("heat"), F.col("tmax")).alias("value")),
+        F.struct(F.lit("cold").alias("kind"), F.when(F.col("tmin") < F.col("cold"), F.col("tmin")).alias("value")),
+    )).alias("e")).select("station_id", "date", "e.*").where("value is not null and date is not null")
+    network = limits.agg(F.count("heat").alias("heat"), F.count("cold").alias("cold")).unpivot(
+        [], ["heat", "cold"], "kind", "n_network")
+    days = beyond.groupBy("kind", "date").agg(F.count_distinct("station_id").alias("n")).join(F.broadcast(network), "kind")
+    # One row per calendar day and kind at most, however large the network.
+    by_day = Window.partitionBy("kind").orderBy("date")
+    days = days.where("10 * n >= n_network").select("kind", "date", F.date_sub("date", F.row_number().over(by_day)).alias("run"))
+    waves = beyond.join(days, ["kind", "date"]).groupBy("kind", "run")
+    return waves.agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+        F.count_distinct("station_id").alias("n_stations"), F.max("value").alias("highest"), F.min("value").alias("lowest"),
+    ).select("kind", "start_date", "end_date", (F.datediff("end_date", "start_date") + 1).alias("length"), "n_stations",
+             F.when(F.col("kind") == "heat", F.col("highest")).otherwise(F.col("lowest")).alias("peak"))

@@ -232,3 +232,12 @@ def source_errors(pairs: DataFrame, measures: list[str] = FILLED_MEASURES) -> Da
     cols.append(F.when(F.col("station_precip") == 0, perr).alias("precip_err_dry"))
     cols.append(F.when(F.col("station_precip") > 0, perr).alias("precip_err_wet"))
     return pairs.select(*cols)
+
+
+def grid_bias_by_month(errors: DataFrame, measures: list[str] = FILLED_MEASURES) -> DataFrame:
+    """Mean error, mean absolute error and number of errors per measure and calendar month."""
+    totals = errors.groupBy(F.month("date").alias("month")).agg(*[
+        F.struct(F.lit(m).alias("measure"), F.avg(f"err_{m}").alias("bias"),
+                 F.avg(f"abs_err_{m}").alias("mean_abs_error"), F.count(f"err_{m}").alias("n")).alias(m) for m in measures])
+    rows = totals.select("month", F.explode(F.array(*measures)).alias("e")).where("e.n > 0")
+    return rows.select("e.measure", "month", "e.bias", "e.mean_abs_error", "e.n")

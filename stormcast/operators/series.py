@@ -9,10 +9,8 @@ day), so no window partition can grow with the size of the network.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stormcast.operators.labeling import LOWER_TAIL
 
@@ -142,44 +140,32 @@ def ewma_names(columns=EWMA_COLUMNS, spans=EWMA_SPANS) -> list[str]:
     return [f"{c}_ewma_{s}" for c in columns for s in spans]
 
 
-def _ewma(values: np.ndarray, span: int) -> np.ndarray:
-    """Σ r^i·x_{t−i} / Σ r^i over non-null x, with nulls ageing the weights."""
-    r = 1.0 - 2.0 / (span + 1.0)
-    known = ~np.isnan(values)
-    x = np.where(known, values, 0.0)
-    num = np.empty_like(x)
-    den = np.empty_like(x)
-    s = w = 0.0
-    for i in range(len(x)):
-        s = r * s + x[i]
-        w = r * w + known[i]
-        num[i] = s
-        den[i] = w
-    with np.errstate(invalid="ignore", divide="ignore"):
-        out = np.where(den > 0, num / np.where(den > 0, den, 1.0), np.nan)
-    return out
-
-
 def add_ewma(df: DataFrame, columns=EWMA_COLUMNS, spans=EWMA_SPANS) -> DataFrame:
-    """Exponentially weighted means per station, one grouped pandas pass for all columns.
+    """Σ r^i·x_{t−i} / Σ r^i over non-null x per station, r = 1 − 2/(span + 1); nulls age the weights.
 
-    Spark has no built-in for this recursive average. Each station's rows (at
-    most one per day) are one group; when the input is already partitioned by
-    station, as after the window features, Spark adds no shuffle.
+    Both sums grow fourfold in reach with every pass: a sum over n rows plus the decayed
+    sums that ended n, 2n and 3n rows before. They stop where a weight no longer
+    changes a double. A row without a value repeats the average before it. All passes
+    share the station window, so they need no shuffle and unused averages are pruned.
     """
-    names = ewma_names(columns, spans)
-    schema = T.StructType(df.schema.fields + [T.StructField(n, T.DoubleType(), True) for n in names])
-
-    def per_station(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
-        extra = {}
-        for c in columns:
-            vals = pd.to_numeric(pdf[c], errors="coerce").to_numpy(dtype="float64", na_value=np.nan)
-            for s in spans:
-                extra[f"{c}_ewma_{s}"] = _ewma(vals, s)
-        return pd.concat([pdf, pd.DataFrame(extra)], axis=1)
-
-    return df.groupBy("station_id").applyInPandas(per_station, schema)
+    decay = {(c, s): 1.0 - 2.0 / (s + 1.0) for c in columns for s in spans}
+    start = {}
+    for c, s in decay:
+        start[f"_sum_{c}_{s}"] = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+        start[f"_weight_{c}_{s}"] = F.col(c).isNotNull().cast("double")
+    out, reach = df.withColumns(start), 1
+    while longer := {k: r for k, r in decay.items() if r**reach > np.finfo(float).eps}:
+        grown = {}
+        for (c, s), r in longer.items():
+            for name in (f"_sum_{c}_{s}", f"_weight_{c}_{s}"):
+                earlier = [F.lag(name, n, 0.0).over(by_station()) * r**n for n in (reach, 2 * reach, 3 * reach)]
+                grown[name] = F.col(name) + earlier[0] + earlier[1] + earlier[2]
+        out, reach = out.withColumns(grown), 4 * reach
+    averages = []
+    for c, s in decay:
+        average = F.when(F.col(c).isNotNull(), F.col(f"_sum_{c}_{s}") / F.col(f"_weight_{c}_{s}"))
+        averages.append(F.last(average, ignorenulls=True).over(running()).alias(f"{c}_ewma_{s}"))
+    return out.select(*df.columns, *averages)
 
 
 def distance_columns(variables=TARGET_VARIABLES) -> dict[str, Column]:
@@ -214,6 +200,15 @@ def extreme_episodes(labelled: DataFrame, variables=EPISODE_VARIABLES) -> DataFr
     ).drop("_run")
 
 
+def station_outages(panel: DataFrame) -> DataFrame:
+    """Runs of consecutive days without a row between a station's first and last day."""
+    following = F.lead("date").over(by_station())
+    gaps = panel.where("date is not null").select("station_id", "date", following.alias("next_date"))
+    return gaps.where(F.datediff("next_date", "date") > 1).select(
+        "station_id", F.date_add("date", 1).alias("start_date"), F.date_sub("next_date", 1).alias("end_date"),
+        (F.datediff("next_date", "date") - 1).alias("length"))
+
+
 def regularize_daily(df: DataFrame, measure: str, fill_limit: int = 3) -> DataFrame:
     """A regular daily series per station with short gaps filled linearly.
 

@@ -1,9 +1,8 @@
 """The forecasting feature table and its view registry.
 
-All window features are added in one ``select`` over a single window
-specification, so Spark plans one exchange by station and one sort; the
-exponentially weighted means follow in a grouped pandas pass that reuses that
-partitioning.
+All features are window expressions over a single window specification, so
+Spark plans one exchange by station and one sort, and leaves out whatever
+columns a job does not use.
 """
 
 from __future__ import annotations
@@ -52,7 +51,7 @@ def build_feature_table(labelled: DataFrame) -> DataFrame:
             base = base.withColumn(c, F.lit(None).cast("string"))
     base = base.withColumns(S.today_flag_columns())
     base = base.withColumn("split", S.split_of(F.col("year")))
-    base = S.with_row_number(base)
+    base = S.add_ewma(S.with_row_number(base))
     windowed = {}
     windowed.update(S.horizon_target_columns())
     windowed.update(S.distance_columns())
@@ -63,8 +62,7 @@ def build_feature_table(labelled: DataFrame) -> DataFrame:
     windowed.update(S.history_columns())
     windowed["days_since_prec"] = S.days_since_rain_column()
     keep = [c for c in KEYS + ["split"] + CONTINUOUS + CATEGORICAL + TIME[2:] + TODAY_FLAGS if c in base.columns]
-    table = base.select(*keep, *[col.alias(name) for name, col in windowed.items()])
-    table = S.add_ewma(table)
+    table = base.select(*keep, *EWMAS, *[col.alias(name) for name, col in windowed.items()])
     ordered = KEYS + ["split"] + TARGETS + [c for c in CURATED if c not in KEYS]
     return table.select(*ordered)
 

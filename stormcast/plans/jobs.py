@@ -29,6 +29,7 @@ from stormcast.plans import reports as RP
 from stormcast.plans.pipelines import Pipeline
 from stormcast.session import output_dir
 from stormcast.sources import files as FS
+from stormcast.sources.delivery_log import compacted, current_log, publish_log
 
 
 def _key(df: DataFrame, *cols: str) -> DataFrame:
@@ -153,6 +154,31 @@ def extreme_days_per_year(spark, data_dir):
         F.count_if(F.col("extreme_tmax")).alias("hot_days"), F.count("extreme_tmax").alias("labelled_days"))
 
 
+def label_national_panel(spark, data_dir):
+    """The curated national panel, labelled against thresholds of its own rows and written."""
+    p = Pipeline(spark, data_dir)
+    panel = p.pin("national", output_dir(spark, "national_panel"))
+    return FS.write_partitioned(L.label_extremes(panel, L.daily_thresholds(panel)),
+                                output_dir(spark, "labelled_national"), "year")
+
+
+def label_regional_panel(spark, data_dir):
+    """The fused regional panel, labelled against thresholds of its own rows and written."""
+    p = Pipeline(spark, data_dir)
+    p.pin("region_grid", output_dir(spark, "region_grid_series"))
+    panel = p.pin("regional", output_dir(spark, "regional_panel"))
+    return FS.write_partitioned(L.label_extremes(panel, L.daily_thresholds(panel)),
+                                output_dir(spark, "labelled_regional"), "year")
+
+
+def temperature_waves(spark, data_dir):
+    """Heat and cold waves across the network; the panel's temperatures are written first, since three steps read them."""
+    p = Pipeline(spark, data_dir)
+    path = output_dir(spark, "temperatures")
+    p.panel.select("station_id", "date", "year", "month", "tmax", "tmin").write.parquet(path)
+    return CM.temperature_waves(spark.read.parquet(path))
+
+
 # Quality ------------------------------------------------------------------
 
 def station_completeness(spark, data_dir):
@@ -190,6 +216,10 @@ def station_lifespans(spark, data_dir):
     return Q.station_lifespans(Pipeline(spark, data_dir).panel)
 
 
+def station_outages(spark, data_dir):
+    return S.station_outages(Pipeline(spark, data_dir).panel)
+
+
 def dataset_summary(spark, data_dir):
     return Q.dataset_summary(Pipeline(spark, data_dir).panel)
 
@@ -298,6 +328,10 @@ def source_errors(spark, data_dir):
     return G.source_errors(Pipeline(spark, data_dir).source_pairs)
 
 
+def grid_bias_by_month(spark, data_dir):
+    return G.grid_bias_by_month(source_errors(spark, data_dir))
+
+
 def source_tail_quantiles(spark, data_dir):
     return D.source_tail_quantiles(Pipeline(spark, data_dir).source_pairs)
 
@@ -498,8 +532,7 @@ def build_feature_table(spark, data_dir):
 
 
 def feature_view(spark, data_dir):
-    p = Pipeline(spark, data_dir)
-    return FT.feature_kinds(p.features, FT.view_registry(spark))
+    return FT.feature_kinds(Pipeline(spark, data_dir).feature_plan, FT.view_registry(spark))
 
 
 def feature_store(spark, data_dir):
@@ -508,11 +541,11 @@ def feature_store(spark, data_dir):
 
 
 def purge_split_edges(spark, data_dir):
-    return S.purge_split_edges(Pipeline(spark, data_dir).features, 1).select("station_id", "date", "split")
+    return S.purge_split_edges(Pipeline(spark, data_dir).feature_plan, 1).select("station_id", "date", "split")
 
 
 def experiment_frame(spark, data_dir):
-    return FT.experiment_frame(Pipeline(spark, data_dir).features, "tmax", 3, "minimal").select(
+    return FT.experiment_frame(Pipeline(spark, data_dir).feature_plan, "tmax", 3, "minimal").select(
         "station_id", "date", "split", F.col("label").cast("tinyint").alias("label"))
 
 
@@ -539,11 +572,11 @@ def record_rows(spark, data_dir):
 # Scoring of the baseline --------------------------------------------------
 
 def persistence_baseline(spark, data_dir):
-    return RP.persistence_baseline(Pipeline(spark, data_dir).features)
+    return RP.persistence_baseline(Pipeline(spark, data_dir).flags_and_targets)
 
 
 def _baseline_scores(spark, data_dir):
-    return RP.persistence_baseline(Pipeline(spark, data_dir).features).filter(F.col("score").isNotNull())
+    return persistence_baseline(spark, data_dir).filter(F.col("score").isNotNull())
 
 
 def ranking_metrics(spark, data_dir):
@@ -661,6 +694,13 @@ def incremental_append(spark, data_dir):
     return append(spark, p.records, p.stations, store)
 
 
+def compact_delivery_log(spark, data_dir):
+    """The landed deliveries without superseded and repeated ones, published as the log's next version."""
+    store = output_dir(spark, "delivery_log")
+    publish_log(compacted(Pipeline(spark, data_dir).records), store)
+    return current_log(spark, store)
+
+
 def stream_ingest_records(spark, data_dir):
     from stormcast.streaming.ingest import ingest_stream
     p = Pipeline(spark, data_dir)

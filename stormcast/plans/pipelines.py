@@ -11,7 +11,7 @@ from stormcast.operators import labeling as L
 from stormcast.operators import quality as Q
 from stormcast.operators import spatial as SP
 from stormcast.operators.stations import canonical_provinces
-from stormcast.plans.features import build_feature_table
+from stormcast.plans.features import KEYS, TARGETS, TODAY_FLAGS, build_feature_table
 from stormcast.plans.inputs import Inputs
 from stormcast.session import output_dir
 
@@ -131,11 +131,26 @@ class Pipeline(Inputs):
             return lab.join(cls, "station_id", "left")
         return self._memo("feature_input", build)
 
+    @property
+    def feature_plan(self) -> DataFrame:
+        """The feature table as a plan, for jobs that pass over it once: columns they leave out are never computed."""
+        return self._memo("feature_plan", lambda: build_feature_table(self.feature_input))
+
     @property
     def features(self) -> DataFrame:
         """The feature table, written once to the checkpoint folder and read back to cut lineage."""
         def build():
             path = output_dir(self.spark, "features")
-            build_feature_table(self.feature_input).write.parquet(path)
+            self.feature_plan.write.parquet(path)
             return self.spark.read.parquet(path)
         return self._memo("features", build)
+
+    @property
+    def flags_and_targets(self) -> DataFrame:
+        """The feature table's keys, split, today's flags and targets alone, written and read back."""
+        def build():
+            path = output_dir(self.spark, "flags_and_targets")
+            table = build_feature_table(C.add_sea_level_pressure(self.labelled))
+            table.select(*KEYS, "split", *TODAY_FLAGS, *TARGETS).write.parquet(path)
+            return self.spark.read.parquet(path)
+        return self._memo("flags_and_targets", build)

@@ -75,3 +75,25 @@ def test_later_rows_never_change_earlier_features(spark):
     ea = S.add_ewma(a, ["tmax"], [7]).orderBy("date").collect()[:4]
     eb = S.add_ewma(b, ["tmax"], [7]).orderBy("date").collect()[:4]
     assert [r["tmax_ewma_7"] for r in ea] == [r["tmax_ewma_7"] for r in eb]
+
+
+def test_ewma_matches_its_definition_over_long_gaps(spark):
+    values = [float(i % 7) if i < 40 or i % 5 else None for i in range(700)]
+    values[100:420] = [None] * 320
+    out = ordered(S.add_ewma(seq(spark, "tmax", [None, *values]), ["tmax"], [14]), "tmax_ewma_14")
+    r, total, weight, expected = 1 - 2 / 15, 0.0, 0.0, [None]
+    for v in values:
+        total, weight = r * total + (v or 0.0), r * weight + (v is not None)
+        expected.append(total / weight)
+    assert out[0] is None
+    assert out[1:] == pytest.approx(expected[1:], rel=1e-12)
+
+
+def test_outages_lie_between_a_stations_rows(spark):
+    days = [("A", dt.date(2021, 3, d)) for d in (1, 2, 5, 7)] + [("B", dt.date(2020, 12, 30)), ("B", dt.date(2021, 1, 2)), ("C", dt.date(2021, 1, 1))]
+    out = S.station_outages(spark.createDataFrame(days, "station_id string, date date"))
+    assert sorted(map(tuple, out.collect())) == [
+        ("A", dt.date(2021, 3, 3), dt.date(2021, 3, 4), 2),
+        ("A", dt.date(2021, 3, 6), dt.date(2021, 3, 6), 1),
+        ("B", dt.date(2020, 12, 31), dt.date(2021, 1, 1), 2),
+    ]
