@@ -158,8 +158,9 @@ def add_ewma(df: DataFrame, columns=EWMA_COLUMNS, spans=EWMA_SPANS) -> DataFrame
         grown = {}
         for (c, s), r in longer.items():
             for name in (f"_sum_{c}_{s}", f"_weight_{c}_{s}"):
-                earlier = [F.lag(name, n, 0.0).over(by_station()) * r**n for n in (reach, 2 * reach, 3 * reach)]
-                grown[name] = F.col(name) + earlier[0] + earlier[1] + earlier[2]
+                earlier = [f"{r**n!r}D * lag({name}, {n}, 0D) over (partition by station_id order by date)"
+                           for n in (reach, 2 * reach, 3 * reach)]
+                grown[name] = F.expr(" + ".join([name, *earlier]))
         out, reach = out.withColumns(grown), 4 * reach
     averages = []
     for c, s in decay:

@@ -620,7 +620,7 @@ def one_hot(spark, data_dir):
 
 
 def preprocess(spark, data_dir):
-    return RP.preprocess_summary(Pipeline(spark, data_dir).features)
+    return RP.preprocessed_rows(Pipeline(spark, data_dir).features)
 
 
 # Models and experiments ------------------------------------------------------

@@ -117,20 +117,12 @@ def one_hot(features: DataFrame) -> DataFrame:
     return model.long(features.select("station_id", "date", *CATEGORY_COLUMNS), ["station_id", "date"])
 
 
-def preprocess_summary(features: DataFrame) -> DataFrame:
-    """Null share of every model input after each family's preprocessing of one experiment."""
+def preprocessed_rows(features: DataFrame, family: str = "LogReg") -> DataFrame:
+    """One experiment's rows as a model family's fit sees them: split, label and inputs, without the keys."""
     v, n = REPORT_EXPERIMENT
     frame = experiment_frame(features, v, n, "curated")
-    parts = []
-    for family in ("NaiveBayes", "LogReg", "LGBM"):
-        prep = Preprocessor(family, CURATED).fit(frame.filter(F.col("split") == "train"))
-        out = prep.transform(frame)
-        agg = out.agg(*[F.avg(F.col(c).isNull().cast("double")).alias(c) for c in prep.features])
-        parts.append(agg.unpivot([], prep.features, "feature", "null_share").withColumn("family", F.lit(family)))
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
-    return res.select("family", "feature", "null_share")
+    prep = Preprocessor(family, CURATED).fit(frame.filter(F.col("split") == "train"))
+    return prep.transform(frame).select("split", "label", *prep.features)
 
 
 def model_scores(features: DataFrame, model_name: str, params: dict,
