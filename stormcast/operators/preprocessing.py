@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,15 @@ STATIC_COLUMNS = ["altitude", "lat", "lon"]
 CATEGORY_COLUMNS = ["climate_main", "climate_class"]
 
 
+def save_settings(spark: SparkSession, settings, path: str) -> None:
+    """Writes a small value as one line of JSON, where every machine can read it."""
+    spark.createDataFrame([(json.dumps(settings),)], "value string").coalesce(1).write.text(path)
+
+
+def load_settings(spark: SparkSession, path: str):
+    return json.loads(spark.read.text(path).first()["value"])
+
+
 class SeasonalScalerModel:
     def __init__(self, stats: DataFrame, columns: list[str]):
         self.stats = stats
@@ -35,11 +45,12 @@ class SeasonalScalerModel:
                                           *[f"_std_{c}" for c in self.columns])
 
     def save(self, path: str) -> None:
-        self.stats.write.mode("errorifexists").parquet(f"{path}/seasonal_stats")
+        self.stats.write.parquet(f"{path}/stats")
+        save_settings(self.stats.sparkSession, self.columns, f"{path}/settings")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, columns: list[str]) -> "SeasonalScalerModel":
-        return cls(spark.read.parquet(f"{path}/seasonal_stats"), columns)
+    def load(cls, spark: SparkSession, path: str) -> "SeasonalScalerModel":
+        return cls(spark.read.parquet(f"{path}/stats"), load_settings(spark, f"{path}/settings"))
 
 
 class SeasonalScaler:
@@ -78,6 +89,14 @@ class MinMaxModel:
             out[f"{c}{suffix}"] = F.lit(self.lo) + (F.col(c) - F.col(f"_min_{c}")) * (self.hi - self.lo) / rng
         return joined.withColumns(out).drop(*[f"_min_{c}" for c in self.columns], *[f"_max_{c}" for c in self.columns])
 
+    def save(self, path: str) -> None:
+        self.stats.write.parquet(f"{path}/stats")
+        save_settings(self.stats.sparkSession, [self.columns, self.group, self.lo, self.hi], f"{path}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "MinMaxModel":
+        return cls(spark.read.parquet(f"{path}/stats"), *load_settings(spark, f"{path}/settings"))
+
 
 class MinMaxScaler:
     """Per-group (or whole-table) min-max scaling to [lo, hi], without clipping; a zero range becomes 1."""
@@ -99,8 +118,12 @@ class MedianImputerModel:
         return df.withColumns({c: F.coalesce(F.col(c), F.lit(m).cast("double")) if m is not None else F.col(c)
                                for c, m in self.medians.items() if c in df.columns})
 
-    def to_json(self) -> str:
-        return json.dumps(self.medians)
+    def save(self, path: str) -> None:
+        save_settings(SparkSession.active(), self.medians, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "MedianImputerModel":
+        return cls(load_settings(spark, path))
 
 
 class MedianImputer:
@@ -148,6 +171,13 @@ class OneHotModel:
         return wide.select(*keys, F.explode(F.array(*parts)).alias("e")).select(
             *keys, "e.feature", "e.category", "e.indicator")
 
+    def save(self, path: str) -> None:
+        save_settings(SparkSession.active(), self.categories, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "OneHotModel":
+        return cls(load_settings(spark, path))
+
 
 class OneHotEncoder:
     """One indicator per category seen in train, sorted ascending; unseen values are all zeros."""
@@ -162,3 +192,33 @@ class OneHotEncoder:
             vals = [r[0] for r in train.select(c).distinct().collect()]
             cats[c] = sorted(vals, key=lambda v: (v is not None, v if v is not None else ""))
         return OneHotModel(cats)
+
+
+class CategoryIndexModel:
+    def __init__(self, indexer: StringIndexerModel):
+        self.indexer = indexer
+
+    def columns(self) -> list[str]:
+        return self.indexer.getOutputCols()
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self.indexer.transform(df)
+
+    def save(self, path: str) -> None:
+        self.indexer.save(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CategoryIndexModel":
+        return cls(StringIndexerModel.load(path))
+
+
+class CategoryIndexer:
+    """Numbers the categories seen in train, as tree models take them; nulls and unseen ones share one more number."""
+
+    def __init__(self, columns: list[str] = CATEGORY_COLUMNS):
+        self.columns = columns
+
+    def fit(self, train: DataFrame) -> CategoryIndexModel:
+        indexer = StringIndexer(inputCols=self.columns, outputCols=[f"{c}__index" for c in self.columns],
+                                handleInvalid="keep", stringOrderType="alphabetAsc")
+        return CategoryIndexModel(indexer.fit(train))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormcast.session import checkpoint_root
+
 # Valid climate codes of the raster; anything else is no data (sea).
 VALID_CODES = (1, 30)
 
@@ -32,46 +34,35 @@ def climate_codes(stations: DataFrame, raster: DataFrame, max_rounds: int = 32)
     """(station_id, climate_code): the code of the station's cell, or of the nearest valid cell.
 
     Distance is Euclidean in (row, col) units, ties going to the smaller (row, col).
-    Misses are searched in boxes of radius 1, 2, 4, … around their cell, clipped
-    to the raster, and a hit is accepted only within the searched radius, so it
-    is the true nearest. Only stations still missing go on to the next radius.
+    Each distinct cell without a class is searched for once, however many stations lie
+    in it, in boxes of radius 1, 2, 4, … clipped to the raster. A hit is accepted only
+    within the searched radius, so it is the true nearest.
     """
+    checkpoint_root(raster.sparkSession)
     frame = raster_frame(raster)
     valid = raster.filter(F.col("code").between(*VALID_CODES)).select("row", "col", "code")
-    cells = station_cells(stations, frame)
-    direct = cells.join(F.broadcast(valid), ["row", "col"], "left")
-    hits = direct.filter(F.col("code").isNotNull()).select("station_id", F.col("code").alias("climate_code"))
-    pending = direct.filter(F.col("code").isNull()).select("station_id", "row", "col")
-    found = [hits]
+    located = station_cells(stations, frame)
+    direct = located.select("row", "col").distinct().join(valid, ["row", "col"], "left")
+    found = direct.filter(F.col("code").isNotNull())
+    pending = direct.filter(F.col("code").isNull()).select("row", "col")
     nrows, ncols = frame["max_row"] + 1, frame["max_col"] + 1
+    targets = valid.toDF("crow", "ccol", "code")
     radius = 1
     for _ in range(max_rounds):
         if pending.isEmpty():
             break
-        dr = F.sequence(F.greatest(F.lit(-radius), -F.col("row")), F.least(F.lit(radius), F.lit(nrows - 1) - F.col("row")))
-        dc = F.sequence(F.greatest(F.lit(-radius), -F.col("col")), F.least(F.lit(radius), F.lit(ncols - 1) - F.col("col")))
-        inside = pending.filter(
-            (F.col("row") + radius >= 0) & (F.col("row") - radius <= nrows - 1)
-            & (F.col("col") + radius >= 0) & (F.col("col") - radius <= ncols - 1)
-        )
-        cand = (
-            inside.select("station_id", "row", "col", F.explode(dr).alias("dr"))
-            .select("station_id", "row", "col", "dr", F.explode(dc).alias("dc"))
-            .select("station_id", (F.col("row") + F.col("dr")).alias("crow"), (F.col("col") + F.col("dc")).alias("ccol"),
-                    (F.col("dr") * F.col("dr") + F.col("dc") * F.col("dc")).alias("d2"))
-        )
-        near = cand.join(F.broadcast(valid.withColumnRenamed("row", "crow").withColumnRenamed("col", "ccol")),
-                         ["crow", "ccol"]).filter(F.col("d2") <= radius * radius)
-        best = near.groupBy("station_id").agg(
-            F.min_by(F.col("code"), F.struct("d2", "crow", "ccol")).alias("climate_code")
-        ).cache()
-        found.append(best)
-        pending = pending.join(best, "station_id", "left_anti").cache()
+        rows = F.sequence(F.greatest(F.lit(0), F.col("row") - radius), F.least(F.lit(nrows - 1), F.col("row") + radius))
+        cols = F.sequence(F.greatest(F.lit(0), F.col("col") - radius), F.least(F.lit(ncols - 1), F.col("col") + radius))
+        inside = pending.filter((F.col("row") + radius >= 0) & (F.col("row") - radius <= nrows - 1)
+                                & (F.col("col") + radius >= 0) & (F.col("col") - radius <= ncols - 1))
+        boxes = inside.select("row", "col", F.explode(rows).alias("crow")).select("*", F.explode(cols).alias("ccol"))
+        d2 = F.pow(F.col("crow") - F.col("row"), 2) + F.pow(F.col("ccol") - F.col("col"), 2)
+        near = boxes.withColumn("d2", d2).filter(F.col("d2") <= radius * radius).join(targets, ["crow", "ccol"])
+        best = near.groupBy("row", "col").agg(F.min_by("code", F.struct("d2", "crow", "ccol")).alias("code")).checkpoint()
+        found = found.unionByName(best)
+        pending = pending.join(best, ["row", "col"], "left_anti")
         radius *= 2
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+    return located.join(found, ["row", "col"]).select("station_id", F.col("code").alias("climate_code"))
 
 
 def climate_class(stations: DataFrame, raster: DataFrame, legend: DataFrame) -> DataFrame:

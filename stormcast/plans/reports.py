@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from stormcast.operators import series as S
 from stormcast.operators.models import MODEL_ORDER, build_model
 from stormcast.operators.preprocessing import (CATEGORY_COLUMNS, SEASONAL_MEASURES, STATIC_COLUMNS, MedianImputer,
                                                MinMaxScaler, OneHotEncoder, SeasonalScaler)
-from stormcast.plans.experiments import Prepared, Preprocessor, run_experiment
+from stormcast.plans.experiments import Forecaster, Prepared, Preprocessor, run_experiment
 from stormcast.plans.features import CURATED, KEYS, experiment_frame
 
 REPORT_EXPERIMENT = ("tmax", 3)
@@ -228,18 +227,8 @@ def feature_importance(features: DataFrame) -> DataFrame:
 def model_store(features: DataFrame, path: str) -> DataFrame:
     """Save a refitted logistic model with its preprocessing and cutoff, reload it and score the test rows."""
     v, n = REPORT_EXPERIMENT
-    row, preds, model, prep = run_experiment(features, v, n, "LogReg", "curated")
     spark = features.sparkSession
-    model.model.save(f"{path}/model")
-    meta = {"variable": v, "horizon": n, "features": prep.features, "cutoff": row["cutoff"],
-            "view": "curated", "model_name": "LogReg"}
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").write.json(f"{path}/meta")
-    for name, step in prep.steps:
-        if name == "seasonal":
-            step.save(f"{path}/prep")
-    loaded = LogisticRegressionModel.load(f"{path}/model")
-    saved = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-    model.model = loaded
+    row, _, model, prep = run_experiment(features, v, n, "LogReg", "curated")
+    Forecaster(model, prep, row["cutoff"]).save(spark, path)
     test = experiment_frame(features, v, n, "curated").filter(F.col("split") == "test")
-    scored = model.score(prep.transform(test))
-    return scored.select("station_id", "date", "score", (F.col("score") >= F.lit(saved["cutoff"])).alias("predicted"))
+    return Forecaster.load(spark, path).predict(test)
