@@ -42,7 +42,7 @@ def climate_codes(stations: DataFrame, raster: DataFrame, max_rounds: int = 32)
     frame = raster_frame(raster)
     valid = raster.filter(F.col("code").between(*VALID_CODES)).select("row", "col", "code")
     located = station_cells(stations, frame)
-    direct = located.select("row", "col").distinct().join(valid, ["row", "col"], "left")
+    direct = located.select("row", "col").distinct().join(valid, ["row", "col"], "left").checkpoint()
     found = direct.filter(F.col("code").isNotNull())
     pending = direct.filter(F.col("code").isNull()).select("row", "col")
     nrows, ncols = frame["max_row"] + 1, frame["max_col"] + 1
