@@ -46,6 +46,15 @@ def test_near_duplicates_equal_brute_force(docs, odd_rows):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_near_duplicates_among_texts_of_one_template(docs):
+    """Made-up texts, all 78 % alike; only texts 2k and 2k + 1 also share words of their own and are 81 % alike."""
+    template = [f"t{i}" for i in range(280)]
+    own = lambda k: [f"p{k // 2}x{i}" for i in range(7)] + [f"o{k}x{i}" for i in range(32)]
+    rows = [(k, " ".join(template + own(k))) for k in range(300)]
+    found = near_duplicates(docs(rows), width=1).collect()
+    assert [r["doc_id"] for r in found if r["component_id"] != r["doc_id"] // 2 * 2] == []
+
+
 def test_exact_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=6).round(1).tolist()) for i in range(90)] + [(5, [0.5] * 6), (5, [0.5] * 6), (6, [1.0, 2.0])]
