@@ -76,10 +76,12 @@ def _in_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs at most ``REACH`` rows apart in the sorted rows that share a long enough prefix.
 
-    Rows that share it with one farther away are returned with the order's number in ``open``.
+    Rows that share it with one farther away, or with the first or last row, whose
+    neighbours may be in another partition, are returned with the order's number in ``open``.
     """
     tail = pd.DataFrame({"place": [], "set_key": []})
     least = 1 + 2 * LEAST_PREFIX
+    first = None
     for batch in batches:
         rows = pd.concat([tail, batch], ignore_index=True)
         prefixes = np.array([p[:least] for p in rows["place"]], dtype=f"V{least}")
@@ -91,7 +93,12 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({"a": keys[at], "b": keys[at + step], "open": None})
             elif len(at):
                 yield _open(rows.iloc[np.union1d(at, at + step)])
+        if len(rows):
+            first = prefixes[0] if first is None else first
+            yield _open(rows[prefixes == first])
         tail = rows.tail(REACH + 1)
+    if len(tail):
+        yield _open(tail[[p[:least] == tail["place"].iloc[-1][:least] for p in tail["place"]]])
 
 
 def _open(rows: pd.DataFrame) -> pd.DataFrame:

@@ -55,6 +55,18 @@ def test_near_duplicates_among_texts_of_one_template(docs):
     assert [r["doc_id"] for r in found if r["component_id"] != r["doc_id"] // 2 * 2] == []
 
 
+def test_few_near_duplicates_in_many_partitions(spark, docs):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words, "more"])), (3, "another text")]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        found = near_duplicates(docs(rows)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r["doc_id"]: r["component_id"] for r in found} == {1: 1, 2: 1, 3: 3}
+
+
 def test_exact_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=6).round(1).tolist()) for i in range(90)] + [(5, [0.5] * 6), (5, [0.5] * 6), (6, [1.0, 2.0])]
