@@ -17,7 +17,10 @@ BLOCKS = PARAGRAPHS | set(
     "address article aside body dd details div dt fieldset figcaption footer form header html legend li main nav section summary "
     "option tr td th thead tbody tfoot caption".split()
 )
-NEVER_SHOWN = set("head script style template noscript title meta link iframe object svg math datalist".split())
+NEVER_SHOWN = set("head script style template noscript title meta link iframe object datalist".split())
+NOT_DRAWN = set("defs desc metadata symbol annotation annotation-xml".split())
+"""Parts of drawings and formulas that browsers do not show."""
+IN_HEAD = set("html head title meta link base script style template noscript".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag ends these open elements, looking no further up than the named containers.
 IMPLIED_ENDS = {
@@ -71,12 +74,15 @@ class Renderer(HTMLParser):
         return bool(self.open) and self.open[-1][1]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in IMPLIED_ENDS:
             self.end_through(*IMPLIED_ENDS[tag])
         elif tag in BLOCKS:
             self.end_through({"p"}, BLOCKS - {"p"})
         named = dict(attrs)
         hidden = self.hidden() or tag in NEVER_SHOWN or "hidden" in named or bool(HIDDEN_STYLE.search(named.get("style") or ""))
+        hidden |= tag in NOT_DRAWN and any(t in ("svg", "math") for t, _ in self.open)
         if tag == "body":
             self.end_through({"head"}, set())
             hidden = "hidden" in named or bool(HIDDEN_STYLE.search(named.get("style") or ""))
@@ -85,9 +91,14 @@ class Renderer(HTMLParser):
         if tag not in VOID:
             self.open.append((tag, hidden))
 
+    def end_head(self) -> None:
+        """Content that cannot stand in the head ends it, whether or not a tag does."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def show_start(self, tag: str) -> None:
         flow = self.flows[-1]
-        if tag == "br":
+        if tag in ("br", "text"):
             flow.end_line()
         elif tag in BLOCKS:
             flow.end_line(tag in PARAGRAPHS and not (tag in ("ul", "ol") and self.lists))
@@ -136,7 +147,7 @@ class Renderer(HTMLParser):
     def show_end(self, tag: str, hidden: bool) -> None:
         if hidden:
             return
-        if tag in BLOCKS:
+        if tag in BLOCKS or tag == "text":
             self.flows[-1].end_line(tag in PARAGRAPHS and not (tag in ("ul", "ol") and len(self.lists) > 1))
         if tag in ("ul", "ol") and self.lists:
             self.lists.pop()
@@ -160,6 +171,8 @@ class Renderer(HTMLParser):
                 self.flows[-1].add("  ".join(line).rstrip())
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self.end_head()
         if self.hidden() or not data:
             return
         flow = self.flows[-1]

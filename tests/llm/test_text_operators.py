@@ -122,6 +122,10 @@ def test_page_text(spark):
     assert page_text(page) == (
         "Head\n\none\n\ntwo bold\n\n- a\n- b\n  1. c\n\nx          longer\nwide cell  y\n\ntail\nend&"
     )
+    assert page_text("<html><head><title>no</title><meta charset=utf-8><p>one<p>two") == "one\n\ntwo"
+    assert page_text("<head><style>p {}</style>\n plain text") == "plain text"
+    drawing = "<p>a <svg><title>no</title><defs><text>no</text></defs><text>left</text><text>right</text></svg><p><math><mi>x</mi></math>"
+    assert page_text(drawing) == "a\nleft\nright\n\nx"
     assert page_text(None) == page_text("") == ""
     assert page_text("<div>" * 20_000 + "deep") == "deep"
     pages = spark.createDataFrame([(1, None, "t"), (1, "<p>a", "t")], "page_id long, html string, text string")
