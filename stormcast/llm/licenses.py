@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormcast.llm.tables import corpus_table, where_computed, written
@@ -35,6 +35,8 @@ UNKNOWN_DOCUMENTS = 2_000
 """Documents whose other paragraphs teach the unknown class, at most."""
 LEAST_PROBABILITY = 0.5
 LEAST_COVERAGE = 0.6
+RUNS = ((12, 3), (24, 4))
+"""Lengths in words, and steps, of the runs by which a block of lines is classified, for short and long templates."""
 
 
 def _words(text: str) -> Column:
@@ -45,10 +47,23 @@ def _pairs(words: str) -> Column:
     return F.expr(f"if(size({words}) < 2, {words}, transform(sequence(0, size({words}) - 2), i -> concat({words}[i], ' ', {words}[i + 1])))")
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id, paragraph, words`` for each line of each text that has a word."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    return lines.select("doc_id", "paragraph", _words("line").alias("words")).where(F.size("words") > 0)
+def wrapped_paragraphs(docs: DataFrame) -> DataFrame:
+    """``doc_id, row, block, paragraph, whole, words`` for each line with a word, and for all lines of a block together.
+
+    Lines without a word part the blocks. ``block`` and ``paragraph`` are numbers of first lines.
+    """
+    lines = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.split("text", "\n").alias("lines"))
+    lines = lines.where("lines is not null").withColumn("filled", F.expr(r"transform(lines, x -> x rlike r'[\p{L}\p{N}]')"))
+    edge = "filter(sequence(0, size(lines) - 1), i -> filled[i] and not coalesce(get(filled, i {} 1), false))"
+    blocks = F.expr(f"zip_with({edge.format('-')}, {edge.format('+')}, (first, last) -> struct(first, last))")
+    lines = lines.select("doc_id", "row", "lines", F.explode(blocks).alias("b"))
+    parts = F.expr(
+        """concat(transform(sequence(b.first, b.last), i -> struct(i as paragraph, false as whole, lines[i] as line)),
+            if(b.last = b.first, array(), array(struct(b.first as paragraph, true as whole,
+                array_join(slice(lines, b.first + 1, b.last - b.first + 1), ' ') as line))))"""
+    )
+    lines = lines.select("doc_id", "row", F.col("b.first").alias("block"), F.inline(parts))
+    return lines.select("doc_id", "row", "block", "paragraph", "whole", _words("line").alias("words"))
 
 
 def _templates(spark: SparkSession) -> DataFrame:
@@ -71,7 +86,7 @@ def fit(docs: DataFrame) -> PipelineModel:
     """Logistic regression over single words and word pairs, one class for each licence family and one for the rest.
 
     Families are learned from runs of at least three fifths of their templates; the
-    unknown class from lines of ``UNKNOWN_DOCUMENTS`` documents at most that hold no
+    unknown class from lines of ``UNKNOWN_DOCUMENTS`` documents at most, from blocks that hold no
     half of any template's word pairs.
     """
     spark = docs.sparkSession
@@ -81,8 +96,10 @@ def fit(docs: DataFrame) -> PipelineModel:
     runs = runs.withColumn("start", F.explode(F.expr("sequence(1, size(words) - length + 1)")))
     known = runs.select("family", F.slice("words", F.col("start"), F.col("length")).alias("words"))
     ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNKNOWN_DOCUMENTS)
-    others = written(paragraphs(docs.join(F.broadcast(ids.distinct()), "doc_id", "left_semi")).select("words"), "other-lines")
-    others = where_computed(others.withColumn("pairs", _pairs("words")).withColumn("coverage", _coverage()), F.col("coverage") < 0.5)
+    others = wrapped_paragraphs(docs.join(F.broadcast(ids.distinct()), "doc_id", "left_semi"))
+    others = written(others.select("row", "block", "whole", "words"), "other-lines").withColumn("pairs", _pairs("words"))
+    most = F.max("coverage").over(Window.partitionBy("row", "block"))
+    others = others.withColumn("coverage", _coverage()).withColumn("most", most).where("most < 0.5 and not whole")
     rows = written(known.unionByName(others.select(F.lit(UNKNOWN).alias("family"), "words")), "licence-lines")
     steps = [
         StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc"),
@@ -101,22 +118,33 @@ def _features() -> list:
     ]
 
 
+def _in_runs(parts: DataFrame) -> DataFrame:
+    """Lines as they are; of a block that covers a template its runs of words, so that what else it says doesn't hide the statement."""
+    parts = parts.withColumn("pairs", F.when(F.col("whole"), _pairs("words"))).withColumn("covered", _coverage())
+    runs = [f"transform(sequence(0, greatest(size(words) - {n} + {step} - 1, 0), {step}), i -> slice(words, i + 1, {n}))" for n, step in RUNS]
+    kept = F.expr(f"case when not whole then array(words) when covered >= {LEAST_COVERAGE} then concat({', '.join(runs)}) end")
+    return parts.select("doc_id", "row", "block", "paragraph", "whole", F.explode(kept).alias("words"))
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id, paragraph, family, probability, coverage`` for every licence statement in ``docs`` (doc_id, text).
 
-    A line counts when the classifier gives its family a probability of at least
+    A line, or a block of lines between blank ones, counts when the classifier gives its family a probability of at least
     ``LEAST_PROBABILITY`` and it holds ``LEAST_COVERAGE`` of the word pairs of one of the
-    family's templates. Null and empty texts have none. Repeated rows give repeated
+    family's templates. A block is named by its first line, and only if none of its lines
+    counts for that family. Null and empty texts have none. Repeated rows give repeated
     results; other columns are ignored. No lines at all give an empty table.
     """
     docs = docs.select("doc_id", "text")
     model = fit(docs)
     families = F.lit(list(model.stages[0].labels))
-    scored = PipelineModel(model.stages[1:]).transform(paragraphs(docs)).withColumn("p", vector_to_array("probability"))
-    scored = scored.select("doc_id", "paragraph", "words", F.element_at(families, F.col("prediction").cast("int") + 1).alias("family"), F.array_max("p").alias("probability"))
+    scored = PipelineModel(model.stages[1:]).transform(_in_runs(wrapped_paragraphs(docs))).withColumn("p", vector_to_array("probability"))
+    scored = scored.select("doc_id", "row", "block", "paragraph", "whole", "words", F.element_at(families, F.col("prediction").cast("int") + 1).alias("family"), F.array_max("p").alias("probability"))
     likely = where_computed(scored, (F.col("family") != UNKNOWN) & (F.col("probability") >= LEAST_PROBABILITY))
     compared = likely.withColumn("pairs", _pairs("words")).withColumn("coverage", _coverage(F.col("family")))
-    return compared.where(F.col("coverage") >= LEAST_COVERAGE).drop("words", "pairs")
+    found = compared.where(F.col("coverage") >= LEAST_COVERAGE).drop("words", "pairs")
+    same = Window.partitionBy("row", "block", "family").orderBy("whole", F.desc("coverage"), F.desc("probability"))
+    return found.withColumn("nth", F.row_number().over(same)).where("not whole or nth = 1").drop("row", "block", "whole", "nth")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,5 +118,14 @@ def test_licence_statements(docs, odd_rows):
     rng = random.Random(5)
     rows = [(i, "\n".join(" ".join(_words(rng, 8)) for _ in range(4))) for i in range(20, 60)]
     rows += [(100, "some text\nReleased under the MIT License."), (101, "Licensed under the Apache License, Version 2.0"), (102, "The licence fee of the city was raised again")]
+    mit = """Copyright (c) the authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    rows.append((103, mit))
     found = licenses.find_licenses(docs(rows + [r for r in odd_rows if r[0] != 6])).collect()
-    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [(100, 1, "MIT"), (101, 0, "Apache")]
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [(100, 1, "MIT"), (101, 0, "Apache"), (103, 2, "MIT")]
