@@ -19,9 +19,9 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 UNSETTLED = regex.compile(r"\s{10000}|[^\x00-\u052f\u2010-\u2060\u20ac\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
+def tokenizer_path(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
     """The vocabulary file in ``folder``, by default the folder that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
 def _byte_of_character() -> dict[str, int]:
