@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import string
+import unicodedata
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stormcast.llm.tables import corpus_table
-from stormcast.llm.tokens import tokenizer_path
+from stormcast.llm.tokens import byte_of_character, tokenizer_path
 from stormcast.session import output_dir
 
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
@@ -39,7 +41,9 @@ class WordEncoder(dict):
     """``word -> ids`` for vocabularies that encode each word by itself and drop white space.
 
     Most words of a corpus occur again and again, so a text is split at white space and
-    only unseen words go through the tokenizer. Use :func:`word_encoder` to share one per worker.
+    only unseen words are encoded. Those of letters go through tiktoken together, with
+    the ranks of the same vocabulary, where a space stands for the end of a word; the
+    tokenizers library encodes the others. Use :func:`word_encoder` to share one per worker.
     """
 
     def __init__(self, path: str):
@@ -47,41 +51,43 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        of, ranks = byte_of_character(), {}
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            if set(token) <= of.keys():
+                ranks[bytes(of[c] for c in token.removesuffix(WORD_END)) + b" " * token.endswith(WORD_END)] = i
+        self.fast = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.ends_word = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends_word[[i for spelled, i in ranks.items() if spelled.endswith(b" ") and len(spelled) > 1]] = True
         self.held = 0
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: Collection[str]) -> None:
-        """Encodes all words of letters only in one call and tells them apart by their last tokens."""
+    def _learn(self, words: set[str]) -> None:
         letters = [w for w in words if w.isalpha()]
-        ids = self._ids(" ".join(letters))
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) == len(letters):
-            raw, ends = ids.tobytes(), (4 * ends).tolist()
-            self.update(zip(letters, (raw[a:b] for a, b in zip([0, *ends], ends))))
-        self.update((w, self._ids(w).tobytes()) for w in words if w not in self)
-        self.held += sum(map(len, words))
+        # A capital sigma is lowered alike at the end of a word and inside it.
+        lowered = unicodedata.normalize("NFC", " ".join(letters)).replace("\u03a3", "\u03c3").lower()
+        if letters and lowered.replace(" ", "").isalpha():
+            ids = self.fast.encode_to_numpy(lowered + " ", disallowed_special=()).astype("<u4")
+            raw, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            self.update(zip(letters, [raw[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+        self.update({w: self._ids(w) for w in words if w not in self})
 
     def encode(self, text: str) -> bytes:
         """The whole text's ids as little-endian unsigned 32-bit integers."""
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python, but not to the tokenizer
-            return self._ids(text).tobytes()
+            return self._ids(text)
         if self.held > CACHED_CHARACTERS:
             self.clear()
             self.held = 0
         words = text.split()
         unseen = {w for w in words if w not in self}
         if unseen:
-            bare = {w: w.rstrip(string.punctuation) for w in unseen}
-            marked = {w: b for w, b in bare.items() if b != w and b.isalpha()}
-            parts = {*marked.values(), *(w[len(b) :] for w, b in marked.items())}
-            self._learn({w for w in unseen - marked.keys() | parts if w not in self})
-            self.update((w, self[b] + self[w[len(b) :]]) for w, b in marked.items())
-            self.held += sum(map(len, marked))
+            marked = {w: b for w in unseen if not w.isalpha() and (b := w.rstrip(string.punctuation)).isalpha()}
+            parts = {*marked.values(), *(w[len(b) :] for w, b in marked.items()), *(w for w in unseen if w not in marked)}
+            self._learn({w for w in parts if w not in self})
+            self.update({w: self[b] + self[w[len(b) :]] for w, b in marked.items()})
+            self.held += sum(map(len, unseen))
         return b"".join(map(self.__getitem__, words))
 
 

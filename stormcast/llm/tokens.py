@@ -24,7 +24,7 @@ def tokenizer_path(folder: str | None = None, file: str = TOKENIZER_FILE) -> str
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
-def _byte_of_character() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies, inverted."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(plain)]
@@ -44,7 +44,7 @@ class Encoder:
         self.tokenizer.no_padding()
         special = self.tokenizer.get_added_tokens_decoder()
         self.specials = [t.content for t in special.values()]
-        of = _byte_of_character()
+        of = byte_of_character()
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.spelled = {i: t.encode() if i in special else bytes(of[c] for c in t) for t, i in vocabulary.items()}
         ranks = {spelled: i for i, spelled in self.spelled.items() if i not in special}
