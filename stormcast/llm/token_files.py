@@ -37,8 +37,8 @@ ORC_OPTIONS = {
 """A reader skips stripes, and groups of 1,000 documents in them, that cannot hold the ids it looks for."""
 
 
-class WordEncoder(dict):
-    """``word -> ids`` for vocabularies that encode each word by itself and drop white space.
+class WordEncoder:
+    """Encodes texts with vocabularies that encode each word by itself and drop white space.
 
     Most words of a corpus occur again and again, so a text is split at white space and
     only unseen words are encoded. Those of letters go through tiktoken together, with
@@ -47,7 +47,6 @@ class WordEncoder(dict):
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -58,37 +57,39 @@ class WordEncoder(dict):
         self.fast = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
         self.ends_word = np.zeros(max(ranks.values()) + 1, bool)
         self.ends_word[[i for spelled, i in ranks.items() if spelled.endswith(b" ") and len(spelled) > 1]] = True
+        self.known: dict[str, bytes] = {}
         self.held = 0
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        letters = [w for w in words if w.isalpha()]
+        letters = list(filter(str.isalpha, words))
         # A capital sigma is lowered alike at the end of a word and inside it.
         lowered = unicodedata.normalize("NFC", " ".join(letters)).replace("\u03a3", "\u03c3").lower()
         if letters and lowered.replace(" ", "").isalpha():
             ids = self.fast.encode_to_numpy(lowered + " ", disallowed_special=()).astype("<u4")
             raw, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-            self.update(zip(letters, [raw[a:b] for a, b in zip([0, *ends], ends)], strict=True))
-        self.update({w: self._ids(w) for w in words if w not in self})
+            self.known.update(zip(letters, [raw[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+            words = words.difference(letters)
+        self.known.update({w: self._ids(w) for w in words})
 
     def encode(self, text: str) -> bytes:
         """The whole text's ids as little-endian unsigned 32-bit integers."""
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python, but not to the tokenizer
             return self._ids(text)
         if self.held > CACHED_CHARACTERS:
-            self.clear()
+            self.known.clear()
             self.held = 0
-        words = text.split()
-        unseen = {w for w in words if w not in self}
+        words, known = text.split(), self.known
+        unseen = set(words).difference(known)
         if unseen:
-            marked = {w: b for w in unseen if not w.isalpha() and (b := w.rstrip(string.punctuation)).isalpha()}
-            parts = {*marked.values(), *(w[len(b) :] for w, b in marked.items()), *(w for w in unseen if w not in marked)}
-            self._learn({w for w in parts if w not in self})
-            self.update({w: self[b] + self[w[len(b) :]] for w, b in marked.items()})
+            marked = {w: b for w in unseen.difference(filter(str.isalpha, unseen)) if (b := w.rstrip(string.punctuation)).isalpha()}
+            parts = unseen.difference(marked).union(marked.values(), [w[len(b) :] for w, b in marked.items()])
+            self._learn(parts.difference(known))
+            known.update({w: known[b] + known[w[len(b) :]] for w, b in marked.items()})
             self.held += sum(map(len, unseen))
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(known.__getitem__, words))
 
 
 @cache
