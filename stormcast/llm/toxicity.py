@@ -105,12 +105,10 @@ class ToxicityModel:
 
     def margins(self, texts: list[str | None]) -> np.ndarray:
         """Per text: its two highest word margins and the logarithm of its number of words."""
-        split = []
-        for text in texts:
-            lowered = (text or "").lower()
-            split.append(lowered.split() + [re.sub(r"\s", "", m) for m in SPELLED_OUT.findall(lowered)])
         out = np.full((len(texts), 3), -2.0)
-        for i, tokens in enumerate(split):
+        for i, text in enumerate(texts):
+            lowered = (text or "").lower()
+            tokens = lowered.split() + [re.sub(r"\s", "", m) for m in SPELLED_OUT.findall(lowered)]
             distinct = set(tokens)
             if not distinct <= self.cache.keys():
                 self._learn(distinct)
