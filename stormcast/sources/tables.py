@@ -8,6 +8,7 @@ no type is ever inferred from the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Raw measure and time fields of a daily record, in delivery order.
@@ -82,16 +83,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_raw_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw daily records from landed files: Parquet, or the JSON arrays of the download API."""
-    reader = spark.read.schema(RAW_RECORD_SCHEMA)
-    if fmt == "json":
-        return reader.option("multiLine", True).json(path)
-    return reader.format(fmt).load(path)
+def read_json_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw daily records from the download API's batch files: one JSON array of records per file.
 
+    All 25 fields are read as text, exactly as delivered; absent keys and JSON nulls are
+    null, unknown keys are dropped. ``batch_file`` names the file a record came from.
+    A file that is not valid JSON stops the job, so no delivery is lost unnoticed.
+    """
+    fields = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_TEXT_FIELDS])
+    files = spark.read.schema(fields).option("multiLine", True).option("mode", "FAILFAST").json(folder)
+    return files.select(*RAW_TEXT_FIELDS, F.col("_metadata.file_name").alias("batch_file"))
 
-def read_raw_inventory(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.schema(INVENTORY_SCHEMA)
-    if fmt == "json":
-        return reader.option("multiLine", True).json(path)
-    return reader.format(fmt).load(path)
+
+def ingest_json_batches(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Loads the JSON batch files in ``folder`` into the new Parquet table ``table`` and returns it."""
+    read_json_batches(spark, folder).write.parquet(table)
+    return spark.read.parquet(table)
