@@ -18,19 +18,22 @@ from stormcast.operators import distributions as D
 from stormcast.operators import grid as G
 from stormcast.operators import labeling as L
 from stormcast.operators import metrics as M
+from stormcast.operators import preprocessing as PP
 from stormcast.operators import quality as Q
 from stormcast.operators import ranking as R
 from stormcast.operators import series as S
 from stormcast.operators import spatial as SP
 from stormcast.operators.stations import province_spellings
-from stormcast.plans import experiments as EX
 from stormcast.plans import features as FT
 from stormcast.plans import reports as RP
+from stormcast.plans import search as SE
 from stormcast.plans.pipelines import Pipeline
 from stormcast.session import output_dir
 from stormcast.sources import files as FS
 from stormcast.sources.delivery_log import compacted, current_log, publish_log
 
+WEATHER_COLUMNS = [c for c in FT.CURATED if c not in (*FT.KEYS, *FT.CATEGORICAL)]
+
 
 def _key(df: DataFrame, *cols: str) -> DataFrame:
     return df.select("station_id", "date", *cols)
@@ -120,9 +123,12 @@ def parquet_roundtrip(spark, data_dir):
 
 def daily_thresholds(spark, data_dir):
     """Calendar-day thresholds; those over each station's whole history are written beside them as a stage table."""
-    pipe = Pipeline(spark, data_dir)
-    L.global_thresholds(pipe.panel).write.parquet(output_dir(spark, "global_thresholds"))
-    return pipe.thresholds
+    measures = Pipeline(spark, data_dir).panel.select("station_id", "date", "year", *L.EXTREME_VARIABLES)
+    path = output_dir(spark, "threshold_measures")
+    measures.write.parquet(path)
+    measures = spark.read.parquet(path)
+    L.global_thresholds(measures).write.parquet(output_dir(spark, "global_thresholds"))
+    return L.daily_thresholds(measures)
 
 
 def approx_daily_thresholds(spark, data_dir):
@@ -532,7 +538,7 @@ def build_feature_table(spark, data_dir):
 
 
 def feature_view(spark, data_dir):
-    return FT.feature_kinds(Pipeline(spark, data_dir).feature_plan, FT.view_registry(spark))
+    return FT.feature_kinds(Pipeline(spark, data_dir).weather_features, FT.view_registry(spark))
 
 
 def feature_store(spark, data_dir):
@@ -541,11 +547,11 @@ def feature_store(spark, data_dir):
 
 
 def purge_split_edges(spark, data_dir):
-    return S.purge_split_edges(Pipeline(spark, data_dir).feature_plan, 1).select("station_id", "date", "split")
+    return S.purge_split_edges(Pipeline(spark, data_dir).weather_features, 1).select("station_id", "date", "split")
 
 
 def experiment_frame(spark, data_dir):
-    return FT.experiment_frame(Pipeline(spark, data_dir).feature_plan, "tmax", 3, "minimal").select(
+    return FT.experiment_frame(Pipeline(spark, data_dir).weather_features, "tmax", 3, "minimal").select(
         "station_id", "date", "split", F.col("label").cast("tinyint").alias("label"))
 
 
@@ -600,23 +606,23 @@ def confusion_metrics(spark, data_dir):
 # Preprocessing -------------------------------------------------------------
 
 def seasonal_scaler(spark, data_dir):
-    return RP.seasonal_scaler(Pipeline(spark, data_dir).features)
+    return RP.seasonal_scaler(Pipeline(spark, data_dir).feature_columns("year", *PP.SEASONAL_MEASURES))
 
 
 def grouped_minmax(spark, data_dir):
-    return RP.grouped_minmax(Pipeline(spark, data_dir).features)
+    return RP.grouped_minmax(Pipeline(spark, data_dir).feature_columns(*WEATHER_COLUMNS))
 
 
 def static_minmax(spark, data_dir):
-    return RP.static_minmax(Pipeline(spark, data_dir).features)
+    return RP.static_minmax(Pipeline(spark, data_dir).feature_columns(*PP.STATIC_COLUMNS))
 
 
 def median_impute(spark, data_dir):
-    return RP.median_impute(Pipeline(spark, data_dir).features)
+    return RP.median_impute(Pipeline(spark, data_dir).feature_columns(*WEATHER_COLUMNS))
 
 
 def one_hot(spark, data_dir):
-    return RP.one_hot(Pipeline(spark, data_dir).features)
+    return RP.one_hot(Pipeline(spark, data_dir).feature_columns(*PP.CATEGORY_COLUMNS))
 
 
 def preprocess(spark, data_dir):
@@ -634,55 +640,46 @@ def logistic_regression(spark, data_dir):
 
 
 def decision_tree(spark, data_dir):
-    return RP.model_scores(Pipeline(spark, data_dir).features, "DecisionTree",
-                           {"criterion": "gini", "max_depth": 5, "min_samples_leaf": 100})
+    """Scores of the best of ten drawn trees."""
+    return SE.searched_scores(_minimal_view(spark, data_dir), "DecisionTree", *RP.REPORT_EXPERIMENT, "minimal")
 
 
 def boosted_trees(spark, data_dir):
-    return RP.model_scores(Pipeline(spark, data_dir).features, "LGBM",
-                           {"n_estimators": 800, "learning_rate": 0.1, "max_depth": 5, "subsample": 1.0, "colsample": "all"})
+    """Scores of the best of ten drawn settings of boosting, each of 800 rounds."""
+    return SE.searched_scores(_minimal_view(spark, data_dir), "LGBM", *RP.REPORT_EXPERIMENT, "minimal")
 
 
 def random_search(spark, data_dir):
-    return RP.random_search(Pipeline(spark, data_dir).features)
-
-
-def run_experiment(spark, data_dir):
-    return RP.single_experiment(Pipeline(spark, data_dir).features)
+    return SE.random_search(_minimal_view(spark, data_dir), *RP.REPORT_EXPERIMENT, view="minimal")
 
 
-def experiment_grid(spark, data_dir, view="curated"):
-    """Every variable, horizon and model family with its full search: a long cluster job."""
-    return EX.experiment_grid(Pipeline(spark, data_dir).features, view)[0]
+def _minimal_view(spark, data_dir) -> DataFrame:
+    return Pipeline(spark, data_dir).feature_columns(*FT.MINIMAL, *FT.TARGETS)
 
 
-def experiment_store(spark, data_dir):
-    results, preds = EX.experiment_grid(Pipeline(spark, data_dir).features, "curated")
-    return FS.experiment_store(results, preds, output_dir(spark, "experiments"))
-
-
-def model_store(spark, data_dir):
-    return RP.model_store(Pipeline(spark, data_dir).features, output_dir(spark, "model_store"))
-
-
-def model_leaderboard(spark, data_dir):
-    return RP.model_leaderboard(experiment_grid(spark, data_dir))
-
-
-def view_delta(spark, data_dir):
-    return RP.view_delta(experiment_grid(spark, data_dir), experiment_grid(spark, data_dir, "minimal"))
-
-
-def model_score_range(spark, data_dir):
-    return RP.model_score_range([experiment_grid(spark, data_dir, view) for view in ("curated", "minimal")])
+def run_experiment(spark, data_dir):
+    """Every split's metrics of logistic regression, searched, tuned and fitted again."""
+    return SE.experiment(Pipeline(spark, data_dir).features, "LogReg", *RP.REPORT_EXPERIMENT)
 
 
 def top_coefficients(spark, data_dir):
-    return RP.top_coefficients(Pipeline(spark, data_dir).features)
+    return SE.top_coefficients(Pipeline(spark, data_dir).features, *RP.REPORT_EXPERIMENT)
 
 
-def feature_importance(spark, data_dir):
-    return RP.feature_importance(Pipeline(spark, data_dir).features)
+def model_store(spark, data_dir):
+    """Test rows scored by a forecaster that was saved and loaded again."""
+    variable, horizon = RP.REPORT_EXPERIMENT
+    features, path = Pipeline(spark, data_dir).features, output_dir(spark, "forecaster")
+    SE.Forecasters.train(features, horizon, "LogReg", [variable]).save(spark, path)
+    test = FT.experiment_frame(features, variable, horizon, "curated").where("split = 'test'")
+    return SE.Forecasters.load(spark, path).forecast(test).select("station_id", "date", "score", "predicted")
+
+
+def forecast_extremes(spark, data_dir):
+    """Trains and saves forecasters, then forecasts from every station's last day with the saved ones."""
+    features, path = Pipeline(spark, data_dir).features, output_dir(spark, "forecasters")
+    SE.save_forecasters(features, path)
+    return SE.forecast_extremes(features, path)
 
 
 # Loading ---------------------------------------------------------------------

@@ -11,7 +11,7 @@ from stormcast.operators import labeling as L
 from stormcast.operators import quality as Q
 from stormcast.operators import spatial as SP
 from stormcast.operators.stations import canonical_provinces
-from stormcast.plans.features import KEYS, TARGETS, TODAY_FLAGS, build_feature_table
+from stormcast.plans.features import CATEGORICAL, KEYS, TARGETS, TODAY_FLAGS, build_feature_table
 from stormcast.plans.inputs import Inputs
 from stormcast.session import output_dir
 
@@ -146,11 +146,20 @@ class Pipeline(Inputs):
         return self._memo("features", build)
 
     @property
-    def flags_and_targets(self) -> DataFrame:
-        """The feature table's keys, split, today's flags and targets alone, written and read back."""
+    def weather_features(self) -> DataFrame:
+        """The feature table as a plan with empty climate columns, for jobs that don't use the climate."""
+        return self._memo("weather_features", lambda: build_feature_table(C.add_sea_level_pressure(self.labelled)))
+
+    def feature_columns(self, *columns: str) -> DataFrame:
+        """Keys, split and the given columns of the feature table, written once and read back; no others are computed."""
         def build():
-            path = output_dir(self.spark, "flags_and_targets")
-            table = build_feature_table(C.add_sea_level_pressure(self.labelled))
-            table.select(*KEYS, "split", *TODAY_FLAGS, *TARGETS).write.parquet(path)
+            path = output_dir(self.spark, "feature_columns")
+            plan = self.feature_plan if {*columns} & {*CATEGORICAL} else self.weather_features
+            plan.select(*dict.fromkeys([*KEYS, "split", *columns])).write.parquet(path)
             return self.spark.read.parquet(path)
-        return self._memo("flags_and_targets", build)
+        return self._memo(f"feature_columns:{columns}", build)
+
+    @property
+    def flags_and_targets(self) -> DataFrame:
+        """Today's flags and all targets."""
+        return self.feature_columns(*TODAY_FLAGS, *TARGETS)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from stormcast.operators import series as S
 from stormcast.operators.models import MODEL_ORDER, build_model
 from stormcast.operators.preprocessing import (CATEGORY_COLUMNS, SEASONAL_MEASURES, STATIC_COLUMNS, MedianImputer,
                                                MinMaxScaler, OneHotEncoder, SeasonalScaler)
-from stormcast.plans.experiments import Forecaster, Prepared, Preprocessor, run_experiment
+from stormcast.plans.experiments import Prepared, Preprocessor
 from stormcast.plans.features import CURATED, KEYS, experiment_frame
 
 REPORT_EXPERIMENT = ("tmax", 3)
@@ -134,33 +132,6 @@ def model_scores(features: DataFrame, model_name: str, params: dict,
     return model.score(prepared.split(variable, "train", "val", "test")).select("station_id", "date", "split", "score")
 
 
-def random_search(features: DataFrame, draws: int = 10) -> DataFrame:
-    """Ten seeded draws of naive Bayes smoothing, each fitted on train and ranked by validation AP."""
-    import numpy as np
-    from stormcast.operators import metrics as M
-    from stormcast.plans.experiments import search_space
-    v, n = REPORT_EXPERIMENT
-    prepared = Prepared(features, "curated", n, "NaiveBayes")
-    prep = prepared.prep
-    tr, va = prepared.split(v, "train"), prepared.split(v, "val")
-    rng = np.random.RandomState(42)
-    rows = []
-    for i in range(draws):
-        params = search_space("NaiveBayes", rng)
-        model = build_model("NaiveBayes", prep.features, params).fit(tr)
-        m = M.ranking_metrics(model.score(va).withColumn("variable", F.lit(v)).withColumn("horizon", F.lit(n))).first()
-        rows.append((i, "NaiveBayes", json.dumps(params), m["average_precision"] if m else None))
-    out = features.sparkSession.createDataFrame(rows, "draw int, model_name string, params string, val_average_precision double")
-    w = Window.orderBy(F.desc_nulls_last("val_average_precision"), "draw")
-    return out.withColumn("rank", F.row_number().over(w))
-
-
-def single_experiment(features: DataFrame) -> DataFrame:
-    v, n = REPORT_EXPERIMENT
-    row, _, _, _ = run_experiment(features, v, n, "NaiveBayes", "curated")
-    return features.sparkSession.createDataFrame([row])
-
-
 def model_leaderboard(results: DataFrame, metric: str = "test_average_precision") -> DataFrame:
     order = F.array_position(F.array(*[F.lit(m) for m in MODEL_ORDER]), F.col("model_name"))
     w = Window.partitionBy("variable", "horizon").orderBy(F.desc_nulls_last(metric), order)
@@ -194,41 +165,3 @@ def model_score_range(results: list[DataFrame]) -> DataFrame:
     return allr.groupBy("variable", "horizon", "model_name").agg(
         F.avg("test_average_precision").alias("mean_ap"), F.min("test_average_precision").alias("min_ap"),
         F.max("test_average_precision").alias("max_ap"), F.count_distinct("view").alias("n_views"))
-
-
-def top_coefficients(features: DataFrame, top: int = 10) -> DataFrame:
-    """Logistic coefficients by feature for both views, top ten by magnitude in each, side by side."""
-    v, n = REPORT_EXPERIMENT
-    spark = features.sparkSession
-    tables = []
-    for view in ("curated", "minimal"):
-        _, _, model, prep = run_experiment(features, v, n, "LogReg", view)
-        coefs = model.model.coefficients.toArray().tolist()
-        rows = [(f, float(c)) for f, c in zip(prep.features, coefs)]
-        df = spark.createDataFrame(rows, f"feature string, coef_{view} double")
-        w = Window.orderBy(F.desc(F.abs(F.col(f"coef_{view}"))), "feature")
-        tables.append(df.withColumn(f"rank_{view}", F.row_number().over(w)).filter(F.col(f"rank_{view}") <= top))
-    return tables[0].join(tables[1], "feature", "full").orderBy(F.coalesce("rank_curated", F.lit(999)), "feature")
-
-
-def feature_importance(features: DataFrame) -> DataFrame:
-    """Boosting importance per feature for both views, side by side, sorted."""
-    v, n = REPORT_EXPERIMENT
-    spark = features.sparkSession
-    tables = []
-    for view in ("curated", "minimal"):
-        _, _, model, prep = run_experiment(features, v, n, "LGBM", view)
-        imp = model.model.featureImportances.toArray().tolist()
-        tables.append(spark.createDataFrame([(f, float(x)) for f, x in zip(prep.features, imp)],
-                                            f"feature string, importance_{view} double"))
-    return tables[0].join(tables[1], "feature", "full").orderBy(F.desc_nulls_last("importance_curated"), "feature")
-
-
-def model_store(features: DataFrame, path: str) -> DataFrame:
-    """Save a refitted logistic model with its preprocessing and cutoff, reload it and score the test rows."""
-    v, n = REPORT_EXPERIMENT
-    spark = features.sparkSession
-    row, _, model, prep = run_experiment(features, v, n, "LogReg", "curated")
-    Forecaster(model, prep, row["cutoff"]).save(spark, path)
-    test = experiment_frame(features, v, n, "curated").filter(F.col("split") == "test")
-    return Forecaster.load(spark, path).predict(test)
