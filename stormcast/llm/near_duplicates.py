@@ -76,6 +76,7 @@ def _in_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs at most ``REACH`` rows apart in the sorted rows that share a long enough prefix.
 
+    Of rows that both share it with one farther away, only next neighbours are paired.
     Rows that share it with one farther away, or with the first or last row, whose
     neighbours may be in another partition, are returned with the order's number in ``open``.
     """
@@ -86,9 +87,13 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([tail, batch], ignore_index=True)
         prefixes = np.array([p[:least] for p in rows["place"]], dtype=f"V{least}")
         keys = rows["set_key"].to_numpy()
+        beyond = np.nonzero(prefixes[REACH + 1 :] == prefixes[: -REACH - 1])[0]
+        crowded = np.isin(np.arange(len(rows)), np.union1d(beyond, beyond + REACH + 1))
         for step in range(1, min(REACH + 1, len(rows) - 1) + 1):
             at = np.nonzero(prefixes[step:] == prefixes[:-step])[0]
             at = at[at + step >= len(tail)]
+            if 1 < step <= REACH:
+                at = at[~(crowded[at] & crowded[at + step])]
             if len(at) and step <= REACH:
                 yield pd.DataFrame({"a": keys[at], "b": keys[at + step], "open": None})
             elif len(at):
