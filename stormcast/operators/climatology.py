@@ -157,10 +157,7 @@ def extreme_persistence(labelled: DataFrame, group_col: str | None = None, group
         F.avg(F.col("next").cast("double")).alias("p_next"),
         F.avg(F.when(F.col("today"), F.col("next").cast("double"))).alias("p_next_given"),
     )
-    episodes = extreme_episodes(g.select("station_id", "date", *[f"extreme_{v}" for v in variables]), variables)
-    starts = g.select("station_id", F.col("date").alias("start_date"), "grp")
-    ep = episodes.join(starts, ["station_id", "start_date"]).groupBy("grp", "variable").agg(
-        F.avg("length").alias("_mean_ep"))
+    ep = extreme_episodes(g, variables, carried=("grp",)).groupBy("grp", "variable").agg(F.avg("length").alias("_mean_ep"))
     out = probs.join(ep, ["grp", "variable"], "left")
     return out.select(
         "grp", "variable", "p_next", "p_next_given",

@@ -173,28 +173,17 @@ TAIL_LEVELS = {"tmax": [0.95, 0.99], "precip": [0.95, 0.99], "wind": [0.95, 0.99
 
 def source_tail_quantiles(pairs: DataFrame, levels: dict[str, list[float]] = TAIL_LEVELS) -> DataFrame:
     """Station beside grid tail quantiles, grid values counted only where the station has a value."""
-    parts = []
-    for m, qs in levels.items():
-        sub = pairs.filter(F.col(f"station_{m}").isNotNull()).select(
-            F.lit(m).alias("measure"), F.col(f"station_{m}").alias("station"), F.col(f"grid_{m}").alias("grid"))
-        parts.append(sub)
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+    measured = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"station_{m}").alias("station"), F.col(f"grid_{m}").alias("grid"))
+        for m in levels])).alias("s")
+    rows = pairs.select(measured).select("s.*").filter(F.col("station").isNotNull())
     names = {f"q{i}": q for i, q in enumerate(sorted({q for qs in levels.values() for q in qs}))}
-    st = grouped_quantiles(long, ["measure"], "station", names).drop("n")
-    gr = grouped_quantiles(long, ["measure"], "grid", names).drop("n")
-    rows = []
-    for m, qs in levels.items():
-        for q in qs:
-            name = [k for k, v in names.items() if v == q][0]
-            rows.append((m, q, name))
-    spark = pairs.sparkSession
-    want = spark.createDataFrame(rows, "measure string, q double, name string")
-    st_long = st.unpivot(["measure"], list(names), "name", "station_q")
-    gr_long = gr.unpivot(["measure"], list(names), "name", "grid_q")
-    return want.join(st_long, ["measure", "name"], "left").join(gr_long, ["measure", "name"], "left").select(
-        "measure", "q", "station_q", "grid_q")
+    found = grouped_quantiles(rows.unpivot(["measure"], ["station", "grid"], "source", "value"), ["measure", "source"], "value", names)
+    by_name = found.unpivot(["measure", "source"], list(names), "name", "value").groupBy("measure", "name").agg(
+        *[F.max(F.when(F.col("source") == s, F.col("value"))).alias(f"{s}_q") for s in ("station", "grid")])
+    wanted = [(m, q, name) for m, qs in levels.items() for name, q in names.items() if q in qs]
+    want = pairs.sparkSession.createDataFrame(wanted, "measure string, q double, name string")
+    return want.join(by_name, ["measure", "name"], "left").select("measure", "q", "station_q", "grid_q")
 
 
 def ecdf(pairs: DataFrame, measure: str = "precip") -> DataFrame:

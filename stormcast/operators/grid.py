@@ -118,6 +118,22 @@ def _day_number(c) -> Column:
     return F.unix_date(F.col(c) if isinstance(c, str) else c)
 
 
+def _snapped_axes(days: DataFrame, coords: DataFrame, grid: DataFrame, variables: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The grid point of each (variable, station), and the grid day of each (variable, day), as day numbers."""
+    var_list = F.array(*[F.lit(v) for v in variables])
+    located = coords.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("station_id", "lat", "lon")
+    per_var_station = located.select("*", F.explode(var_list).alias("variable"))
+    lat_snap = snap(per_var_station, grid, ["variable"], "lat")
+    lon_snap = snap(per_var_station, grid, ["variable"], "lon")
+    per_var_day = days.select(_day_number("date").alias("day_no")).distinct().select("*", F.explode(var_list).alias("variable"))
+    day_snap = snap(per_var_day, grid.select("variable", _day_number("date").alias("day_no")), ["variable"], "day_no")
+    station_cells = (
+        per_var_station.join(lat_snap, ["variable", "lat"]).join(lon_snap, ["variable", "lon"])
+        .select("variable", "station_id", "grid_lat", "grid_lon")
+    )
+    return station_cells, day_snap.select("variable", F.col("day_no").cast("int"), F.col("grid_day_no").cast("int"))
+
+
 def nearest_grid_lookup(spine: DataFrame, coords: DataFrame, grid: DataFrame,
                         variables: list[str] | None = None) -> DataFrame:
     """(variable, station_id, date, grid_lat, grid_lon, grid_date, value) for each spine row.
@@ -127,24 +143,14 @@ def nearest_grid_lookup(spine: DataFrame, coords: DataFrame, grid: DataFrame,
     grid. Each variable is looked up on its own axes.
     """
     variables = variables or GRID_VARIABLES
-    var_list = F.array(*[F.lit(v) for v in variables])
-    located = coords.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("station_id", "lat", "lon")
-    per_var_station = located.select("*", F.explode(var_list).alias("variable"))
     g = grid.filter(F.col("variable").isin(variables))
-    lat_snap = snap(per_var_station, g, ["variable"], "lat")
-    lon_snap = snap(per_var_station, g, ["variable"], "lon")
-    days = spine.select(_day_number("date").alias("day_no")).distinct().select("*", F.explode(var_list).alias("variable"))
-    day_snap = snap(days, g.select("variable", _day_number("date").alias("day_no")), ["variable"], "day_no")
-    station_cells = (
-        per_var_station.join(lat_snap, ["variable", "lat"]).join(lon_snap, ["variable", "lon"])
-        .select("variable", "station_id", "grid_lat", "grid_lon")
-    )
+    station_cells, day_snap = _snapped_axes(spine, coords, g, variables)
     rows = (
         spine.select("station_id", "date", _day_number("date").alias("day_no"))
         .join(station_cells, "station_id")
         .join(day_snap, ["variable", "day_no"])
         .select("variable", "station_id", "date", "grid_lat", "grid_lon",
-                F.date_from_unix_date(F.col("grid_day_no").cast("int")).alias("grid_date"))
+                F.date_from_unix_date("grid_day_no").alias("grid_date"))
     )
     # Cut the grid down to the points some station snaps to before the wide join.
     # The point list has at most (stations x variables) rows; AQE broadcasts it
@@ -169,10 +175,25 @@ def calendar_spine(stations: DataFrame, first_day, last_day) -> DataFrame:
 
 
 def grid_at_stations(spine: DataFrame, coords: DataFrame, grid: DataFrame) -> DataFrame:
-    """Grid measures at each station's nearest grid point for every spine day, in grid units."""
-    long = nearest_grid_lookup(spine, coords, grid)
-    wide = widen(long.select("station_id", "date", "variable", "value"), ["station_id", "date"])
-    return wide.select("station_id", "date", *grid_measures_from(wide))
+    """Grid measures at each station's nearest grid point for every spine day, in grid units.
+
+    Stations that read the same grid points share one series. It is pivoted once per day,
+    and each spine row (unique by station and day) then takes its measures from there, so
+    the spine is never repeated per variable.
+    """
+    station_cells, day_snap = _snapped_axes(spine, coords, grid, GRID_VARIABLES)
+    cells = station_cells.groupBy("station_id").agg(
+        F.array_sort(F.collect_set(F.struct("variable", "grid_lat", "grid_lon"))).alias("cells"))
+    named = cells.withColumn("series", F.min("station_id").over(Window.partitionBy("cells")))
+    series_cells = named.filter(F.col("series") == F.col("station_id")).select("series", F.inline("cells"))
+    values = grid.select("variable", F.col("lat").alias("grid_lat"), F.col("lon").alias("grid_lon"),
+                         _day_number("date").alias("grid_day_no"), "value")
+    long = values.join(series_cells, ["variable", "grid_lat", "grid_lon"]).join(day_snap, ["variable", "grid_day_no"])
+    wide = widen(long.select("series", "day_no", "variable", "value"), ["series", "day_no"])
+    measures = wide.select("series", "day_no", *grid_measures_from(wide))
+    rows = spine.select("station_id", "date", _day_number("date").alias("day_no")).join(
+        named.select("station_id", "series"), "station_id")
+    return rows.join(measures, ["series", "day_no"], "left").select("station_id", "date", *GRID_MEASURES)
 
 
 def fill_missing_values(observed: DataFrame, at_stations: DataFrame,

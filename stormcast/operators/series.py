@@ -188,16 +188,20 @@ def purge_split_edges(df: DataFrame, horizon: int) -> DataFrame:
     return df.withColumn("_ahead", ahead).filter(F.col("_ahead") == F.col("split")).drop("_ahead")
 
 
-def extreme_episodes(labelled: DataFrame, variables=EPISODE_VARIABLES) -> DataFrame:
-    """Runs of consecutive extreme rows per station and variable; false or null ends a run."""
+def extreme_episodes(labelled: DataFrame, variables=EPISODE_VARIABLES, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Runs of consecutive extreme rows per station and variable; false or null ends a run.
+
+    ``carried`` columns keep their value on a run's first day.
+    """
     long = labelled.select(
-        "station_id", "date", *[F.col(f"extreme_{v}").alias(v) for v in variables]
-    ).unpivot(["station_id", "date"], variables, "variable", "flag")
+        "station_id", "date", *carried, *[F.col(f"extreme_{v}").alias(v) for v in variables]
+    ).unpivot(["station_id", "date", *carried], variables, "variable", "flag")
     w = Window.partitionBy("station_id", "variable").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     breaks = F.sum(F.when(F.col("flag"), 0).otherwise(1)).over(w)
     runs = long.withColumn("_run", breaks).filter(F.col("flag"))
     return runs.groupBy("station_id", "variable", "_run").agg(
-        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).cast("int").alias("length")
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).cast("int").alias("length"),
+        *[F.min_by(c, "date").alias(c) for c in carried]
     ).drop("_run")
 
 

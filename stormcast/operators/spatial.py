@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormcast.session import checkpoint_root
-
 # Valid climate codes of the raster; anything else is no data (sea).
 VALID_CODES = (1, 30)
 
@@ -30,38 +28,33 @@ def station_cells(stations: DataFrame, frame: dict) -> DataFrame:
     )
 
 
-def climate_codes(stations: DataFrame, raster: DataFrame, max_rounds: int = 32) -> DataFrame:
+def nearest_in_rows(valid: DataFrame, last_col: int) -> DataFrame:
+    """``crow, ccol, near``: for every column of each raster row, the nearest cells with a class to the left and right."""
+    cols = F.explode(F.sequence(F.lit(0), F.lit(last_col))).alias("col")
+    cells = valid.select("row").distinct().select("row", cols).join(valid, ["row", "col"], "left")
+    hit = F.when(F.col("code").isNotNull(), F.struct(F.col("col").alias("hit_col"), "code"))
+    sides = [F.last(hit, ignorenulls=True).over(Window.partitionBy("row").orderBy(o)) for o in (F.asc("col"), F.desc("col"))]
+    return cells.select(F.col("row").alias("crow"), F.col("col").alias("ccol"), F.array_compact(F.array(*sides)).alias("near"))
+
+
+def climate_codes(stations: DataFrame, raster: DataFrame) -> DataFrame:
     """(station_id, climate_code): the code of the station's cell, or of the nearest valid cell.
 
     Distance is Euclidean in (row, col) units, ties going to the smaller (row, col).
-    Each distinct cell without a class is searched for once, however many stations lie
-    in it, in boxes of radius 1, 2, 4, … clipped to the raster. A hit is accepted only
-    within the searched radius, so it is the true nearest.
+    Each distinct cell without a class is compared with at most two cells of every raster
+    row, the nearest to its left and right, however far away they lie.
     """
-    checkpoint_root(raster.sparkSession)
     frame = raster_frame(raster)
     valid = raster.filter(F.col("code").between(*VALID_CODES)).select("row", "col", "code")
     located = station_cells(stations, frame)
-    direct = located.select("row", "col").distinct().join(valid, ["row", "col"], "left").checkpoint()
-    found = direct.filter(F.col("code").isNotNull())
-    pending = direct.filter(F.col("code").isNull()).select("row", "col")
-    nrows, ncols = frame["max_row"] + 1, frame["max_col"] + 1
-    targets = valid.toDF("crow", "ccol", "code")
-    radius = 1
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
-        rows = F.sequence(F.greatest(F.lit(0), F.col("row") - radius), F.least(F.lit(nrows - 1), F.col("row") + radius))
-        cols = F.sequence(F.greatest(F.lit(0), F.col("col") - radius), F.least(F.lit(ncols - 1), F.col("col") + radius))
-        inside = pending.filter((F.col("row") + radius >= 0) & (F.col("row") - radius <= nrows - 1)
-                                & (F.col("col") + radius >= 0) & (F.col("col") - radius <= ncols - 1))
-        boxes = inside.select("row", "col", F.explode(rows).alias("crow")).select("*", F.explode(cols).alias("ccol"))
-        d2 = F.pow(F.col("crow") - F.col("row"), 2) + F.pow(F.col("ccol") - F.col("col"), 2)
-        near = boxes.withColumn("d2", d2).filter(F.col("d2") <= radius * radius).join(targets, ["crow", "ccol"])
-        best = near.groupBy("row", "col").agg(F.min_by("code", F.struct("d2", "crow", "ccol")).alias("code")).checkpoint()
-        found = found.unionByName(best)
-        pending = pending.join(best, ["row", "col"], "left_anti")
-        radius *= 2
+    cells = located.select("row", "col").distinct()
+    pending = cells.join(valid, ["row", "col"], "left_anti")
+    inside = F.greatest(F.lit(0), F.least(F.lit(frame["max_col"]), F.col("col")))
+    pairs = pending.withColumn("ccol", inside).join(nearest_in_rows(valid, frame["max_col"]), "ccol")
+    pairs = pairs.select("row", "col", "crow", F.inline("near"))
+    d2 = F.pow(F.col("crow") - F.col("row"), 2) + F.pow(F.col("hit_col") - F.col("col"), 2)
+    best = pairs.groupBy("row", "col").agg(F.min_by("code", F.struct(d2, "crow", "hit_col")).alias("code"))
+    found = cells.join(valid, ["row", "col"]).unionByName(best)
     return located.join(found, ["row", "col"]).select("station_id", F.col("code").alias("climate_code"))
 
 

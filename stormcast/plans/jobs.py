@@ -30,7 +30,8 @@ from stormcast.plans import search as SE
 from stormcast.plans.pipelines import Pipeline
 from stormcast.session import output_dir
 from stormcast.sources import files as FS
-from stormcast.sources.delivery_log import compacted, current_log, publish_log
+from stormcast.sources.delivery_log import compact_log
+from stormcast.sources.tables import RAW_RECORD_SCHEMA, table_path
 
 WEATHER_COLUMNS = [c for c in FT.CURATED if c not in (*FT.KEYS, *FT.CATEGORICAL)]
 
@@ -44,6 +45,14 @@ def _raw_key(pipe: Pipeline) -> DataFrame:
     return CL.parsed_fields(CL.latest_deliveries(pipe.records))
 
 
+def _written(spark, data_dir, *stages: str) -> Pipeline:
+    """The tables with the given derived frames written in order, for jobs whose later steps start from them repeatedly."""
+    p = Pipeline(spark, data_dir)
+    for stage in stages:
+        p.pin(stage, output_dir(spark, stage))
+    return p
+
+
 # Cleaning -----------------------------------------------------------------
 
 def clean_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,8 +179,7 @@ def label_national_panel(spark, data_dir):
 
 def label_regional_panel(spark, data_dir):
     """The fused regional panel, labelled against thresholds of its own rows and written."""
-    p = Pipeline(spark, data_dir)
-    p.pin("region_grid", output_dir(spark, "region_grid_series"))
+    p = _written(spark, data_dir, "scoped", "region_grid")
     panel = p.pin("regional", output_dir(spark, "regional_panel"))
     return FS.write_partitioned(L.label_extremes(panel, L.daily_thresholds(panel)),
                                 output_dir(spark, "labelled_regional"), "year")
@@ -196,7 +204,7 @@ def nulls_by_station(spark, data_dir):
 
 
 def null_profile(spark, data_dir):
-    p = Pipeline(spark, data_dir)
+    p = _written(spark, data_dir, "panel", "region_grid")
     return Q.null_profile({"national": p.panel, "regional": p.regional})
 
 
@@ -214,7 +222,7 @@ def nulls_by_cohort(spark, data_dir):
 
 
 def record_distribution(spark, data_dir):
-    p = Pipeline(spark, data_dir)
+    p = _written(spark, data_dir, "panel", "region_grid")
     return Q.record_distribution({"national": p.national, "regional": p.regional}, "province")
 
 
@@ -231,7 +239,7 @@ def dataset_summary(spark, data_dir):
 
 
 def imputation_load(spark, data_dir):
-    p = Pipeline(spark, data_dir)
+    p = _written(spark, data_dir, "scoped")
     return RP.imputation_load(p.region_spine, p.region_observed)
 
 
@@ -310,13 +318,13 @@ def grid_at_stations(spark, data_dir):
 
 
 def fill_missing_values(spark, data_dir):
-    p = Pipeline(spark, data_dir)
+    p = _written(spark, data_dir, "scoped")
     out = G.fill_missing_values(p.region_observed, p.region_grid)
     return _key(out, *G.FILLED_MEASURES, "n_filled")
 
 
 def fill_missing_days(spark, data_dir):
-    p = Pipeline(spark, data_dir)
+    p = _written(spark, data_dir, "scoped")
     rows = G.fill_missing_days(p.region_missing, p.region_grid, p.region_attrs)
     return rows.select("station_id", "date", "name", "province", *G.GRID_MEASURES, "altitude", "lat", "lon",
                        "year", "month", "day", "doy", "source")
@@ -324,14 +332,13 @@ def fill_missing_days(spark, data_dir):
 
 def build_regional_panel(spark, data_dir):
     """Fused regional panel; the grid-only series and the missing-day list are written beside it."""
-    p = Pipeline(spark, data_dir)
-    p.pin("region_grid", output_dir(spark, "region_grid_series"))
+    p = _written(spark, data_dir, "scoped", "region_grid")
     p.region_missing.join(p.region_attrs, "station_id", "left").write.parquet(output_dir(spark, "region_missing_days"))
     return FS.write_partitioned(p.regional, output_dir(spark, "regional_panel"), "year")
 
 
 def source_errors(spark, data_dir):
-    return G.source_errors(Pipeline(spark, data_dir).source_pairs)
+    return G.source_errors(_written(spark, data_dir, "scoped").source_pairs)
 
 
 def grid_bias_by_month(spark, data_dir):
@@ -339,15 +346,15 @@ def grid_bias_by_month(spark, data_dir):
 
 
 def source_tail_quantiles(spark, data_dir):
-    return D.source_tail_quantiles(Pipeline(spark, data_dir).source_pairs)
+    return D.source_tail_quantiles(_written(spark, data_dir, "scoped").source_pairs)
 
 
 def ecdf(spark, data_dir):
-    return D.ecdf(Pipeline(spark, data_dir).source_pairs)
+    return D.ecdf(_written(spark, data_dir, "scoped").source_pairs)
 
 
 def threshold_shift(spark, data_dir):
-    p = Pipeline(spark, data_dir)
+    p = _written(spark, data_dir, "scoped", "region_grid")
     return RP.threshold_shift(p.regional, p.region_observed)
 
 
@@ -692,10 +699,11 @@ def incremental_append(spark, data_dir):
 
 
 def compact_delivery_log(spark, data_dir):
-    """The landed deliveries without superseded and repeated ones, published as the log's next version."""
-    store = output_dir(spark, "delivery_log")
-    publish_log(compacted(Pipeline(spark, data_dir).records), store)
-    return current_log(spark, store)
+    """The log of landed deliveries as a catalog table, replaced by its compacted copy."""
+    folder = output_dir(spark, "delivery_log")
+    table = "delivery_log_" + folder.rsplit("/", 1)[-1]
+    spark.catalog.createTable(table, table_path(data_dir, "daily_records"), "parquet", RAW_RECORD_SCHEMA)
+    return compact_log(spark, table, folder)
 
 
 def stream_ingest_records(spark, data_dir):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormcast.functions.parse import strict_date
 from stormcast.operators import curation as C
 from stormcast.operators import grid as G
 from stormcast.operators import labeling as L
@@ -46,15 +47,18 @@ class Pipeline(Inputs):
             self.stations, self.table("climate_raster"), self.table("climate_legend")))
 
     def panel_years(self) -> tuple[int, int]:
-        """First and last year of the panel, from a one-row aggregate."""
+        """First and last year of the panel; the days of the raw records give them without any cleaning."""
         if "panel_years" not in self._cache:
-            p = self.panel.agg(F.min("year").alias("a"), F.max("year").alias("b")).first()
+            year = F.year(strict_date("fecha"))
+            p = self.records.agg(F.min(year).alias("a"), F.max(year).alias("b")).first()
             self._cache["panel_years"] = (p["a"], p["b"])
         return self._cache["panel_years"]
 
     def grid_days(self) -> tuple:
         if "grid_days" not in self._cache:
-            g = self.grid.agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
+            day = F.to_date("valid_time")
+            daily = self.table("grid_shards").filter(F.col("shard").contains(G.DAILY_SHARD))
+            g = daily.agg(F.min(day).alias("a"), F.max(day).alias("b")).first()
             self._cache["grid_days"] = (g["a"], g["b"])
         return self._cache["grid_days"]
 

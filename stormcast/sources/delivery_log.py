@@ -1,9 +1,4 @@
-"""The log of delivered records as a folder of versions, and its compaction.
-
-A version counts once Spark has marked it complete, so a compaction that stops
-midway leaves readers on the version before. Older versions are left in place for
-readers that still use them.
-"""
+"""Compaction of the append-only log of delivered records."""
 
 from __future__ import annotations
 
@@ -21,19 +16,12 @@ def compacted(log: DataFrame) -> DataFrame:
     return latest.distinct()
 
 
-def _versions(spark: SparkSession, store: str, file: str = "") -> list[int]:
-    """Version numbers in ``store`` that hold ``file``."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/version=*{file}")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
-    return sorted(int(f.getPath().toString().split("version=")[-1].split("/")[0]) for f in found)
-
-
-def publish_log(log: DataFrame, store: str) -> None:
-    """Writes ``log`` as the next version of ``store``."""
-    spark = log.sparkSession
-    log.write.parquet(f"{store}/version={max(_versions(spark, store), default=0) + 1}")
+def compact_log(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """Replaces the log behind catalog table ``table`` by its compacted copy in the new ``folder``, and returns it.
 
-
-def current_log(spark: SparkSession, store: str) -> DataFrame:
-    """The newest complete version of the log."""
-    return spark.read.parquet(f"{store}/version={_versions(spark, store, '/_SUCCESS')[-1]}")
+    The table moves to the copy only once that is complete, so a job that stops midway
+    leaves the log as it was. The old files stay for readers that still use them.
+    """
+    compacted(spark.table(table)).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    return spark.table(table)

@@ -1,10 +1,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from stormcast.operators.climatology import temperature_waves
 from stormcast.operators.grid import grid_bias_by_month
-from stormcast.sources.delivery_log import compacted, current_log, publish_log
+from stormcast.sources.delivery_log import compact_log, compacted
 
 LOG = "indicativo string, fecha string, tmax string, landed_at timestamp_ntz"
 
@@ -27,13 +28,16 @@ def test_compaction_keeps_latest_deliveries_and_is_stable(spark):
         assert again.exceptAll(whole).count() == 0 and again.count() == 4
 
 
-def test_an_unfinished_version_of_the_log_is_ignored(spark, tmp_path):
-    store = str(tmp_path / "log")
-    publish_log(spark.createDataFrame([("1", "2020-01-01", "1", landed(1))], LOG), store)
-    (tmp_path / "log" / "version=2").mkdir()
-    assert current_log(spark, store).first()["tmax"] == "1"
-    publish_log(spark.createDataFrame([("1", "2020-01-01", "2", landed(1))], LOG), store)
-    assert current_log(spark, store).first()["tmax"] == "2"
+def test_a_log_is_replaced_only_by_a_complete_copy(spark, tmp_path):
+    rows = [("1", "2020-01-01", "1", landed(1)), ("1", "2020-01-01", "2", landed(2))]
+    spark.createDataFrame(rows, LOG).write.parquet(str(tmp_path / "landed"))
+    spark.catalog.createTable("log_to_compact", str(tmp_path / "landed"), "parquet")
+    (tmp_path / "taken").mkdir()
+    with pytest.raises(AnalysisException):
+        compact_log(spark, "log_to_compact", str(tmp_path / "taken"))
+    assert spark.table("log_to_compact").count() == 2
+    assert [r["tmax"] for r in compact_log(spark, "log_to_compact", str(tmp_path / "compact")).collect()] == ["2"]
+    assert spark.table("log_to_compact").count() == 1
 
 
 def test_bias_leaves_out_null_errors(spark):
