@@ -22,12 +22,13 @@ CHECKS = {
     "card": "length(translate(x, ' -', '')) between 13 and 19 and luhn_check(translate(x, ' -', ''))",
     "phone": "length(translate(x, '+ ().-', '')) between 9 and 15",
 }
-#: A word before a token that holds six digits or more; the token itself is not consumed.
-CONTEXT = r"(?<!\S)(\S++)\s++(?=((?:[^\s0-9]*+[0-9]){6}\S*+))"
+#: What may be an identifier: a token with six digits or more, an address, or digits in groups.
+_TOKEN = r"(?:[^\s0-9]*+[0-9]){6}\S*+|[^\s@]*+@\S++|[0-9]++(?:\.[0-9]++){3}|[+(]*+[0-9](?:[\x20().-]{0,2}[0-9]){5,}+"
+#: A word with a letter before such a token; the token itself is not consumed.
+CONTEXT = rf"(?<!\S)([^\s\p{{L}}]*+\p{{L}}\S*+)\s++(?=({_TOKEN}))"
 ROUNDS = 3
 LEAST_CONFIDENCE = 0.8
 LEAST_INSTANCES = 5
-MOST_PATTERNS = 500
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -57,7 +58,7 @@ def _located(text: str, pattern: str) -> Column:
 
 
 def _with_base(docs: DataFrame) -> DataFrame:
-    """Adds an array of checked spans for each kind, and ``named``: tokens with many digits, each with the word before."""
+    """Adds an array of checked spans for each kind, and ``named``: tokens that may be identifiers, each with the word before."""
     found = {kind: _located("body", pattern) for kind, pattern in PATTERNS.items()}
     docs = docs.withColumns(found | {"leads": _located("body", CONTEXT)})
     checked = {kind: F.expr(f"filter({kind}, s -> exists(array(s.x), x -> {check}))") for kind, check in CHECKS.items()}
@@ -74,23 +75,21 @@ def _with_base(docs: DataFrame) -> DataFrame:
     return docs.withColumn("named", F.expr(_let("base", f"concat({', '.join(PATTERNS)})", flagged)))
 
 
-def learn_contexts(found: DataFrame) -> list[str]:
-    """Words that mostly stand before personal data, from the ``known`` flags of ``named`` tokens.
+def learn_contexts(tokens: DataFrame) -> DataFrame:
+    """``lead``: the words that mostly stand before personal data, from ``tokens`` (lead, x, known).
 
     A word's confidence is the mean score of the distinct tokens after it; a token's is 1
     if its format is known, else its best word's confidence once that is high. Every
     round lets words vouch for tokens, and those for further words.
     """
-    edges = found.select(F.explode("named").alias("s")).groupBy("s.lead", "s.x").agg(F.max(F.col("s.known").cast("double")).alias("seed"))
-    edges = written(edges, "contexts")
+    edges = written(tokens.groupBy("lead", "x").agg(F.max(F.col("known").cast("double")).alias("seed")), "contexts")
     scores = edges.withColumn("score", F.col("seed"))
     for _ in range(ROUNDS):
         words = scores.groupBy("lead").agg(F.avg("score").alias("confidence"), F.count("*").alias("n"))
         words = words.where((F.col("n") >= LEAST_INSTANCES) & (F.col("confidence") >= LEAST_CONFIDENCE))
-        tokens = edges.join(words, "lead").groupBy("x").agg(F.max("confidence").alias("best"))
-        scores = edges.join(tokens, "x", "left").withColumn("score", F.greatest("seed", F.coalesce("best", F.lit(0.0)))).drop("best")
-    best = words.orderBy(F.desc(F.col("confidence") * F.log("n")), "lead").limit(MOST_PATTERNS)
-    return [r["lead"] for r in best.collect()]
+        vouched = edges.join(words, "lead").groupBy("x").agg(F.max("confidence").alias("best"))
+        scores = edges.join(vouched, "x", "left").withColumn("score", F.greatest("seed", F.coalesce("best", F.lit(0.0)))).drop("best")
+    return written(words.select("lead"), "telling-words")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -98,14 +97,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``; the result has ``doc_id``, ``body`` (the text,
     empty for null) and the arrays of ``start, end, x``, in code points. ``id`` holds
-    tokens of no known format with six digits or more that follow a word which mostly
+    numbers of no known format with six digits or more that follow a word which mostly
     stands before personal data. Repeated rows give repeated results.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body"))
-    found = _with_base(docs)
-    contexts = learn_contexts(found)
-    learned = F.filter("named", lambda s: ~s["known"] & s["lead"].isin(contexts)) if contexts else F.expr("filter(named, s -> false)")
-    return found.withColumn("id", learned).drop("leads", "named")
+    found = _with_base(docs).withColumn("digest", F.md5("body"))
+    tokens = written(found.select("digest", F.inline("named")), "named-tokens")
+    unknown = tokens.where(~F.col("known") & F.col("x").rlike("^(?:[^0-9]*+[0-9]){6}"))
+    # The spans depend on the text alone, so copies of a text share one row here.
+    by_text = unknown.join(learn_contexts(tokens), "lead").groupBy("digest").agg(
+        F.array_sort(F.collect_set(F.struct("start", "end", "x"))).alias("id"))
+    none = F.expr("cast(array() as array<struct<start: int, end: int, x: string>>)")
+    return found.drop("leads", "named").join(by_text, "digest", "left").withColumn("id", F.coalesce("id", none)).drop("digest")
 
 
 def span_list(kinds: list[str]) -> Column:

@@ -68,6 +68,35 @@ def test_identifiers_after_telling_words(docs):
     assert [s["x"] for s in found[100]] == ["AB-998877-Q"] and found[101] == []
 
 
+def card_number(i):
+    """A made-up number in groups of four whose last digit makes its checksum right."""
+    digits = f"41111111111{i:04d}"
+    doubled = sum(sum(divmod(int(d) * (2 - k % 2), 10)) for k, d in enumerate(digits))
+    number = digits + str(-doubled % 10)
+    return " ".join(number[k : k + 4] for k in range(0, 16, 4))
+
+
+@pytest.mark.parametrize("seeds", [
+    [f"{a}{b}@mail.example.org" for a in "abcdef" for b in "xyz"],
+    [card_number(i) for i in range(9)],
+    [f"+1 (017) 555-77{i}" for i in range(10, 28)],
+    [f"10.0.0.{i}" for i in range(9)],
+], ids=["email", "card", "phone", "ip"])
+def test_every_kind_of_seed_teaches_its_word(docs, seeds):
+    """The addresses and numbers are made up for the test."""
+    rows = [(i, f"write to {s}") for i, s in enumerate(seeds)]
+    rows += [(100, "write to AB-998877-Q, or to 555 010 9999."), (101, "about 12345678 grams"), (102, "write to 12 people")]
+    found = {r["doc_id"]: [s["x"] for s in r["id"]] for r in personal_data.find_personal_data(docs(rows)).select("doc_id", "id").collect()}
+    assert found[100] == ["AB-998877-Q", "555 010 9999"] and found[101] == found[102] == []
+
+
+def test_more_telling_words_than_fit_a_list(docs):
+    """Made-up rows: 600 words each stand before six addresses and one number of no known format."""
+    rows = [(w, " ".join(f"word{w}x user{i}@mail.example.org" for i in range(6)) + f" word{w}x 99-{w:05d}-7") for w in range(600)]
+    found = personal_data.find_personal_data(docs(rows)).select("doc_id", "id").collect()
+    assert all(len(r["id"]) == 1 for r in found) and len(found) == 600
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
