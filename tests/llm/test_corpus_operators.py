@@ -129,3 +129,22 @@ furnished to do so, subject to the following conditions:"""
     rows.append((103, mit))
     found = licenses.find_licenses(docs(rows + [r for r in odd_rows if r[0] != 6])).collect()
     assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [(100, 1, "MIT"), (101, 0, "Apache"), (103, 2, "MIT")]
+
+
+def test_licence_notices_of_unseen_wording(docs):
+    """Notices that are worded as none of the statements learned from, among lines of other prose."""
+    rng = random.Random(6)
+    rows = [(i, "\n".join(" ".join(_words(rng, 8)) for _ in range(4))) for i in range(20, 60)]
+    notices = {
+        "MIT": "The tools were made available under the terms of the MIT licence",
+        "GPL": "Distributed under the GNU GPL v3 or later",
+        "BSD": "Its source is published under the BSD 3-Clause License",
+        "Apache": "These files come as Apache-2.0 software",
+        "ISC": "You may use this under the ISC licence.",
+        "EPL": "All of it comes under the Eclipse Public License 2.0",
+        "CC": "Pictures: CC BY 4.0",
+    }
+    rows += [(100 + i, f"some text\n{notice}") for i, notice in enumerate(notices.values())]
+    rows += [(200, "the driving licence was published under the old law"), (201, "the general public heard of it")]
+    found = {(r["doc_id"], r["family"]) for r in licenses.find_licenses(docs(rows)).collect()}
+    assert found == {(100 + i, family) for i, family in enumerate(notices)}
