@@ -3,6 +3,8 @@
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from stormcast.operators import grid as G
 
 
@@ -11,8 +13,10 @@ def test_a_spine_is_never_broadcast(spark):
     spine = G.calendar_spine(stations, "2020-01-01", "2020-01-03")
     grid = spark.createDataFrame([(v, dt.date(2020, 1, d), 40.0, -3.0, float(d)) for v in G.GRID_VARIABLES for d in (1, 2)],
                                  "variable string, date date, lat double, lon double, value double")
-    found = {job: job(spine, stations, grid) for job in (G.grid_at_stations,)}
+    found = {job: job(spine, stations, grid) for job in (G.nearest_grid_lookup, G.grid_at_stations)}
     for rows in found.values():
         plan = rows._jdf.queryExecution().sparkPlan().toString()
         by_station = re.findall(r"(\w+) \[station_id#\d+\], \[station_id#\d+\], Inner", plan)
         assert by_station and by_station[-1] == by_station[0] == "SortMergeJoin"
+    values = found[G.nearest_grid_lookup].where("variable = 'surface_pressure'").groupBy("station_id").agg(F.sort_array(F.collect_list("value")))
+    assert sorted(map(tuple, values.collect())) == [("1", [1.0, 2.0, 2.0]), ("2", [1.0, 2.0, 2.0])]
