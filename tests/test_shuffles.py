@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from stormcast.operators import grid as G
+from stormcast.operators.cleaning import differing_ties, latest_deliveries
 
 
 def test_a_spine_is_never_broadcast(spark):
@@ -20,3 +21,20 @@ def test_a_spine_is_never_broadcast(spark):
         assert by_station and by_station[-1] == by_station[0] == "SortMergeJoin"
     values = found[G.nearest_grid_lookup].where("variable = 'surface_pressure'").groupBy("station_id").agg(F.sort_array(F.collect_list("value")))
     assert sorted(map(tuple, values.collect())) == [("1", [1.0, 2.0, 2.0]), ("2", [1.0, 2.0, 2.0])]
+
+
+def test_ties_are_broken_alike_without_carrying_every_field(spark, tmp_path):
+    noon = dt.datetime(2024, 1, 1, 12)
+    # Made-up deliveries: the first two landed together and differ, the last two are a revision.
+    rows = [("1", "2020-01-01", "A", None, "3", noon), ("1", "2020-01-01", "A", "9", None, noon),
+            ("1", "2020-01-02", "A", "9", "3", noon), ("1", "2020-01-02", "A", None, None, noon + dt.timedelta(1))]
+    for name, some in {"with": rows, "without": rows[2:]}.items():
+        schema = "indicativo string, fecha string, nombre string, tmax string, tmin string, landed_at timestamp_ntz"
+        spark.createDataFrame(some, schema).write.parquet(str(tmp_path / name))
+        raw = spark.read.parquet(str(tmp_path / name))
+        differing_ties(raw).write.parquet(str(tmp_path / f"{name}-ties"))
+        latest = latest_deliveries(raw, spark.read.parquet(str(tmp_path / f"{name}-ties")))
+        assert sorted(map(str, latest.collect())) == sorted(map(str, latest_deliveries(raw).collect()))
+    assert [r["tmin"] for r in latest_deliveries(spark.read.parquet(str(tmp_path / "with"))).where("fecha = '2020-01-01'").collect()] == [None]
+    scan = re.search(r"FileScan parquet \[([^\]]*)", latest.select("tmax")._jdf.queryExecution().executedPlan().toString())
+    assert "nombre" not in scan[1] and "tmin" not in scan[1]
