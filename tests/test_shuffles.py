@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from stormcast.functions.stats import exact_medians
 from stormcast.operators import grid as G
 from stormcast.operators.cleaning import differing_ties, latest_deliveries
 
@@ -38,3 +39,13 @@ def test_ties_are_broken_alike_without_carrying_every_field(spark, tmp_path):
     assert [r["tmin"] for r in latest_deliveries(spark.read.parquet(str(tmp_path / "with"))).where("fecha = '2020-01-01'").collect()] == [None]
     scan = re.search(r"FileScan parquet \[([^\]]*)", latest.select("tmax")._jdf.queryExecution().executedPlan().toString())
     assert "nombre" not in scan[1] and "tmin" not in scan[1]
+
+
+def test_medians_are_exact_and_order_only_the_values_around_them(spark):
+    rows = spark.range(20_000).select(F.rand(1).alias("a"), F.when(F.col("id") % 3 > 0, 0.0).otherwise(F.rand(2)).alias("b"),
+                                      F.when(F.col("id") > 6, F.randn(3)).alias("c"), F.lit(None).cast("double").alias("d")).cache()
+    exact = rows.agg(*[F.percentile(c, 0.5).alias(c) for c in rows.columns]).first().asDict()
+    found = exact_medians(rows, rows.columns)
+    assert found.keys() == exact.keys() and found["d"] is None
+    assert all(abs(found[c] - exact[c]) < 1e-12 for c in "abc")
+    assert exact_medians(rows.limit(2), ["a"])["a"] == rows.limit(2).agg(F.avg("a")).first()[0]
