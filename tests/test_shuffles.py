@@ -3,10 +3,12 @@
 import datetime as dt
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from stormcast.functions.stats import exact_medians
 from stormcast.operators import grid as G
+from stormcast.operators import labeling as L
 from stormcast.operators.cleaning import differing_ties, latest_deliveries
 
 
@@ -49,3 +51,21 @@ def test_medians_are_exact_and_order_only_the_values_around_them(spark):
     assert found.keys() == exact.keys() and found["d"] is None
     assert all(abs(found[c] - exact[c]) < 1e-12 for c in "abc")
     assert exact_medians(rows.limit(2), ["a"])["a"] == rows.limit(2).agg(F.avg("a")).first()[0]
+
+
+def test_a_panel_stored_by_station_is_labelled_where_it_is(spark):
+    day = F.date_add(F.lit(dt.date(2017, 12, 30)), F.col("id").cast("int"))
+    values = [(F.col("id") * 1.0).alias(v) for v in L.EXTREME_VARIABLES]
+    panel = spark.range(5).select(F.lit("1").alias("station_id"), day.alias("date"), F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"), *values)
+    panel = panel.repartition("station_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        labelled = L.label_extremes(panel, L.daily_thresholds(panel))
+        plan = labelled._jdf.queryExecution().executedPlan().toString()
+        found = {r["day"]: (r["tmax_threshold"], r["extreme_tmax"]) for r in labelled.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # No value is repeated for its neighbouring days, and no row moves to its calendar day.
+    assert "Generate" not in plan and not re.search(r"hashpartitioning\(station_id#\d+, month", plan)
+    assert found[30] == (pytest.approx(1.9), False) and found[3] == (pytest.approx(3.9), True)
