@@ -69,3 +69,10 @@ def test_a_panel_stored_by_station_is_labelled_where_it_is(spark):
     # No value is repeated for its neighbouring days, and no row moves to its calendar day.
     assert "Generate" not in plan and not re.search(r"hashpartitioning\(station_id#\d+, month", plan)
     assert found[30] == (pytest.approx(1.9), False) and found[3] == (pytest.approx(3.9), True)
+
+
+def test_partitions_of_stations_are_not_merged(spark):
+    rows = [(str(i), "2020-01-01", "9", dt.datetime(2024, 1, 1)) for i in range(50)]
+    raw = spark.createDataFrame(rows, "indicativo string, fecha string, tmax string, landed_at timestamp_ntz")
+    # Merged partitions would be too large to sort in memory on large tables.
+    assert latest_deliveries(raw).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
