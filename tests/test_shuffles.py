@@ -10,6 +10,8 @@ from stormcast.functions.stats import exact_medians
 from stormcast.operators import grid as G
 from stormcast.operators import labeling as L
 from stormcast.operators.cleaning import differing_ties, latest_deliveries
+from stormcast.operators.preprocessing import MinMaxScaler, SeasonalScaler
+from stormcast.sources.files import write_by_station
 
 
 def test_a_spine_is_never_broadcast(spark):
@@ -71,6 +73,27 @@ def test_a_panel_stored_by_station_is_labelled_where_it_is(spark):
     assert found[30] == (pytest.approx(1.9), False) and found[3] == (pytest.approx(3.9), True)
 
 
+def test_rows_stored_by_station_are_scaled_where_they_are(spark, tmp_path):
+    day = F.date_add(F.lit(dt.date(2015, 3, 1)), (F.col("id") % 4).cast("int"))
+    rows = spark.range(40).select(F.when(F.col("id") > 3, (F.col("id") / 4).cast("int").cast("string")).alias("station_id"), day.alias("date"),
+                                  F.year(day).alias("year"), F.col("id").cast("double").alias("tmax"), F.col("id").cast("double").alias("rain"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.maxConcurrentOutputFileWriters")}
+    stored = write_by_station(rows, str(tmp_path / "rows"))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before["spark.sql.maxConcurrentOutputFileWriters"]
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows.collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        seasonal, by_range = SeasonalScaler(["tmax"]).fit(stored), MinMaxScaler(["rain"]).fit(stored)
+        scaled = by_range.transform(seasonal.transform(stored))
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (by_range.transform(stored), scaled)]
+        found = {(r["station_id"], r["date"].day): (r["tmax_z"], r["rain_scaled"]) for r in scaled.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before["spark.sql.autoBroadcastJoinThreshold"])
+    # Only the seasonal statistics move, one row per station.
+    assert [plan.count("Exchange") for plan in plans] == [0, 1]
+    assert len(found) == 40 and found["2", 1] == (pytest.approx(-1.0), -1.0) and found["9", 4][1] == 1.0 and found[None, 1] == (None, None)
+
+
 def test_partitions_of_stations_are_not_merged(spark):
     rows = [(str(i), "2020-01-01", "9", dt.datetime(2024, 1, 1)) for i in range(50)]
     raw = spark.createDataFrame(rows, "indicativo string, fecha string, tmax string, landed_at timestamp_ntz")
