@@ -3,10 +3,11 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stormcast.operators.models import GaussianNaiveBayes, MLlibClassifier, PersistenceBaseline
+from stormcast.operators.models import GaussianNaiveBayes, MLlibClassifier, PersistenceBaseline, build_model
 from stormcast.operators.preprocessing import CategoryIndexer, MedianImputer, MinMaxScaler, OneHotEncoder, SeasonalScaler
 from stormcast.plans.experiments import Forecaster, Preprocessor
 
@@ -59,6 +60,32 @@ def test_naive_bayes_weighs_distances_to_class_means(spark):
     assert [r["score"] for r in scored.collect()] == pytest.approx([0.5, 1 / (1 + math.exp(-4))])
 
 
+def test_logistic_regression_reaches_the_optimum(spark):
+    rows = [(i % 2, float(i % 7) + i % 2, None if i % 5 == 0 else i / 60) for i in range(60)]
+    train = spark.createDataFrame(rows, "label int, x double, y double").repartition(3)
+    model = build_model("LogReg", ["x", "y"], {"C": 0.5, "max_iter": 4000}).fit(train)
+    scored = sorted(((r["x"], r["y"] or 0.0, 1.0), r["label"], r["score"]) for r in model.score(train).collect())
+    x, label, score = (np.array(part) for part in zip(*scored))
+    weights = np.linalg.lstsq(x, np.log(score / (1 - score)), rcond=None)[0]
+    slope = x.T @ (score - label) + np.append(weights[:2], 0) / 0.5  # the classes are equally large
+    assert np.abs(slope).max() < 1e-6
+
+
+def test_logistic_regression_repeats_the_only_label_it_saw(spark):
+    rows = spark.createDataFrame([(1, 2.0), (1, 3.0)], "label int, x double")
+    assert [r["score"] for r in build_model("LogReg", ["x"], {}).fit(rows).score(rows).collect()] == [1.0, 1.0]
+
+
+def test_a_saved_logistic_regression_scores_alike(spark, tmp_path):
+    rows = station_days(spark)
+    prep = Preprocessor("LogReg", ["altitude", "tmax", "rain"]).fit(rows)
+    forecaster = Forecaster(build_model("LogReg", prep.features, {"C": 0.1}).fit(prep.transform(rows)), prep, 0.4)
+    forecaster.save(spark, str(tmp_path / "saved"))
+    order = ["station_id", "date", "score"]
+    loaded = Forecaster.load(spark, str(tmp_path / "saved"))
+    assert loaded.predict(rows).orderBy(order).collect() == forecaster.predict(rows).orderBy(order).collect()
+
+
 def test_the_baseline_scores_by_the_rate_after_such_a_day(spark):
     train = spark.createDataFrame([(0, 0), (0, 0), (0, 1), (0, 0), (1, 1), (1, 0)], "flag int, label int")
     scored = PersistenceBaseline("flag").fit(train).score(spark.createDataFrame([(0,), (1,), (None,)], "flag int"))
